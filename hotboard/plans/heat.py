@@ -105,3 +105,150 @@ def board_rows(spark: SparkSession, data_dir: str, since=None, k: int = 10) -> D
     records = batched_records(spark, data_dir, since)
     return boards.board_rows(ops.top_categories(ops.category_totals(records), k),
                              collapse.top_hosts(records, k))
+
+
+# Reference SQL (DuckDB dialect) over views named heat_lines and
+# landing_files.  The tests run it with DuckDB and compare its rows with the
+# DataFrame queries above: an independent statement of the same results.
+
+_PARSED_LINES_SQL = """
+parsed AS (
+    SELECT line_id, file_id, value,
+           json_type(doc) AS doc_type,
+           json_type(doc, '$.cate') AS cate_type,
+           json_extract_string(doc, '$.cate') AS cate,
+           json_extract_string(doc, '$.name') AS name,
+           trunc(TRY_CAST(replace(json_extract_string(doc, '$.hot'), ',', '') AS DECIMAL(38, 18)))
+               AS hot_value
+    FROM (SELECT *, CASE WHEN json_valid(value) THEN value END AS doc FROM heat_lines)
+),
+checked AS (
+    SELECT *, coalesce(doc_type = 'OBJECT'
+                       AND cate_type IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
+                       AND cate <> ''
+                       AND hot_value BETWEEN -9223372036854775808 AND 9223372036854775807,
+                       false) AS accepted
+    FROM parsed
+),
+records AS (
+    SELECT line_id, file_id, cate, name, CAST(hot_value AS BIGINT) AS hot
+    FROM checked WHERE accepted
+),
+file_batches AS (
+    SELECT file_id,
+           date_trunc('minute', timezone('UTC', modified_ts)) + INTERVAL 1 MINUTE AS batch_ts
+    FROM landing_files
+),
+batched AS (
+    SELECT r.*, f.batch_ts FROM records r JOIN file_batches f USING (file_id)
+),
+totals AS (
+    SELECT batch_ts, cate, CAST(sum(hot) AS BIGINT) AS hot FROM batched GROUP BY batch_ts, cate
+),
+top_cats AS (
+    SELECT * FROM (
+        SELECT batch_ts, CAST(row_number() OVER (PARTITION BY batch_ts ORDER BY hot DESC, cate)
+                              AS INTEGER) AS rnk, cate, hot
+        FROM totals) WHERE rnk <= 10
+),
+named AS (
+    SELECT batch_ts, cate, name, hot,
+           lag(name) OVER (PARTITION BY batch_ts, cate ORDER BY hot DESC, name) AS prev_name
+    FROM batched WHERE name IS NOT NULL
+),
+collapsed AS (
+    SELECT batch_ts, cate,
+           CAST(row_number() OVER (PARTITION BY batch_ts, cate ORDER BY hot DESC, name) AS INTEGER)
+               AS pos,
+           name, hot
+    FROM named WHERE prev_name IS NULL OR prev_name <> name
+),
+top_host_rows AS (
+    SELECT batch_ts, cate, pos AS rnk, name, hot FROM collapsed WHERE pos <= 10
+)
+"""
+
+
+def _with_parsed(select: str) -> str:
+    return "WITH " + _PARSED_LINES_SQL.strip() + "\n" + select.strip() + "\n"
+
+
+HEAT_PARSE_SQL = _with_parsed("SELECT line_id, file_id, cate, name, hot FROM records")
+
+HEAT_REJECTS_SQL = _with_parsed(
+    "SELECT line_id, file_id, value FROM checked WHERE NOT accepted")
+
+HEAT_BATCHES_SQL = _with_parsed("""
+SELECT l.line_id, l.file_id, f.batch_ts FROM heat_lines l JOIN file_batches f USING (file_id)
+""")
+
+BATCH_LABELS_SQL = _with_parsed("""
+SELECT DISTINCT batch_ts, strftime(batch_ts, '%H:%M') AS label FROM file_batches
+""")
+
+BATCH_INTAKE_COUNTS_SQL = _with_parsed("""
+SELECT f.batch_ts,
+       count(*) AS files,
+       count(*) FILTER (WHERE coalesce(c.lines, 0) = 0) AS empty_files,
+       CAST(coalesce(sum(c.lines), 0) AS BIGINT) AS lines,
+       CAST(coalesce(sum(c.accepted), 0) AS BIGINT) AS accepted,
+       CAST(coalesce(sum(c.lines), 0) - coalesce(sum(c.accepted), 0) AS BIGINT) AS rejected,
+       CAST(sum(c.hot_total) AS BIGINT) AS hot_total
+FROM file_batches f
+LEFT JOIN (SELECT file_id, count(*) AS lines, count(*) FILTER (WHERE accepted) AS accepted,
+                  sum(CASE WHEN accepted THEN hot_value END) AS hot_total
+           FROM checked GROUP BY file_id) c USING (file_id)
+GROUP BY f.batch_ts
+""")
+
+CATEGORY_TOTALS_SQL = _with_parsed("SELECT batch_ts, cate, hot FROM totals")
+
+TOP_CATEGORIES_SQL = _with_parsed("SELECT batch_ts, rnk, cate, hot FROM top_cats")
+
+CATEGORY_PREVIEW_SQL = _with_parsed("""
+SELECT batch_ts, cate, hot FROM (
+    SELECT *, row_number() OVER (PARTITION BY batch_ts ORDER BY cate) AS n FROM totals)
+WHERE n <= 1
+""")
+
+CATEGORY_DOCS_SQL = _with_parsed("""
+SELECT batch_ts, strftime(batch_ts, '%H:%M') AS "timeStamp",
+       list({'name': cate, 'hot': hot} ORDER BY rnk) AS list
+FROM top_cats GROUP BY batch_ts
+""")
+
+CATEGORY_HOST_LISTS_SQL = _with_parsed("""
+SELECT batch_ts, cate, list({'name': name, 'hot': hot} ORDER BY hot DESC, name) AS list
+FROM batched WHERE name IS NOT NULL GROUP BY batch_ts, cate
+""")
+
+HOST_REPEAT_COLLAPSE_SQL = _with_parsed("SELECT batch_ts, cate, pos, name, hot FROM collapsed")
+
+TOP_HOSTS_SQL = _with_parsed("SELECT batch_ts, cate, rnk, name, hot FROM top_host_rows")
+
+HOST_DOCS_SQL = _with_parsed("""
+SELECT batch_ts, cate, strftime(batch_ts, '%H:%M') AS time,
+       list({'host': name, 'hot': hot} ORDER BY rnk) AS list
+FROM top_host_rows GROUP BY batch_ts, cate
+""")
+
+CATEGORY_BOARD_HISTORY_SQL = _with_parsed("""
+SELECT cate, count(*) AS batches, min(rnk) AS best_rnk,
+       min(batch_ts) AS first_batch, max(batch_ts) AS last_batch
+FROM top_cats GROUP BY cate
+""")
+
+HOST_BOARD_HISTORY_SQL = _with_parsed("""
+SELECT cate, name, count(*) AS entries, count(DISTINCT batch_ts) AS batches,
+       min(rnk) AS best_rnk, max(hot) AS best_hot
+FROM top_host_rows GROUP BY cate, name
+""")
+
+BOARD_ROWS_SQL = _with_parsed("""
+SELECT 'category' AS board, batch_ts, strftime(batch_ts, '%H:%M') AS label, cate, rnk,
+       CAST(NULL AS VARCHAR) AS name, hot
+FROM top_cats
+UNION ALL
+SELECT 'host' AS board, batch_ts, strftime(batch_ts, '%H:%M') AS label, cate, rnk, name, hot
+FROM top_host_rows
+""")

@@ -15,6 +15,11 @@ def batch_end(ts: Column, interval: str = DEFAULT_INTERVAL) -> Column:
     return F.window(ts, interval).end
 
 
-def minute_label(batch_ts: Column) -> Column:
-    """24-hour ``HH:mm`` label of a batch in the session time zone."""
-    return F.date_format(batch_ts, "HH:mm")
+def minute_label(batch_ts: Column, tz: str = "UTC") -> Column:
+    """24-hour ``HH:mm`` label of a batch's time in ``tz`` (UTC by default).
+
+    The label does not depend on the session time zone: the instant is first
+    shifted so that the session renders the wall clock of ``tz``.
+    """
+    in_tz = F.from_utc_timestamp(F.to_utc_timestamp(batch_ts, F.current_timezone()), tz)
+    return F.date_format(in_tz, "HH:mm")

@@ -50,6 +50,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def new_run_dir(spark: SparkSession, prefix: str) -> str:
-    """A fresh folder under the checkpoint folder for one run's output tables."""
-    base = require_checkpoint_dir(spark).rstrip("/")
-    return f"{base}/{prefix}-{uuid.uuid4().hex}"
+    """A fresh folder for one run's output tables.
+
+    It lies in the checkpoint folder, or else in the session's warehouse
+    folder; both are cluster-wide settings.
+    """
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"

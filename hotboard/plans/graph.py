@@ -93,8 +93,8 @@ def friend_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) over a view named room_docs.  The tests run
 # it with DuckDB and compare its rows with the DataFrame queries above.  The
-# three PageRank iterations are unrolled; ranks compare after rounding to 6
-# decimal places.
+# three PageRank iterations are unrolled; ranks agree to floating-point
+# noise, and orders use ranks rounded to 6 decimal places.
 
 _GRAPH_SQL = """
 rooms AS (
@@ -171,26 +171,25 @@ SELECT r.doc_seq, r.rid AS id, n.name FROM rooms r LEFT JOIN names n ON n.id = r
 
 GRAPH_VERTICES_SQL = _with_graph("SELECT id, name FROM vertices")
 
-PAGERANK_SQL = _with_graph("SELECT id, round(rank, 6) AS rank FROM ranks")
+PAGERANK_SQL = _with_graph("SELECT id, rank FROM ranks")
 
-RANK_LABELS_SQL = _with_graph("SELECT id, round(rank, 6) AS rank, name FROM labelled")
+RANK_LABELS_SQL = _with_graph("SELECT id, rank, name FROM labelled")
 
 RANK_ORDER_SQL = _with_graph("""
-SELECT CAST(row_number() OVER (ORDER BY round(rank, 6), id) AS INTEGER) AS pos, id,
-       round(rank, 6) AS rank
+SELECT CAST(row_number() OVER (ORDER BY round(rank, 6), id) AS INTEGER) AS pos, id, rank
 FROM ranks
 """)
 
 INFLUENCE_RANKING_SQL = _with_graph("""
-SELECT CAST(row_number() OVER (ORDER BY round(rank, 6), id) AS INTEGER) AS pos, id,
-       round(rank, 6) AS rank, name
+SELECT CAST(row_number() OVER (ORDER BY round(rank, 6), id) AS INTEGER) AS pos, id, rank,
+       name
 FROM labelled
 """)
 
 TOP_INFLUENCERS_SQL = _with_graph("""
 SELECT * FROM (
     SELECT CAST(row_number() OVER (ORDER BY round(rank, 6) DESC, id) AS INTEGER) AS rnk, id,
-           round(rank, 6) AS rank, name
+           rank, name
     FROM labelled) WHERE rnk <= 10
 """)
 

@@ -252,3 +252,6 @@ UNION ALL
 SELECT 'host' AS board, batch_ts, strftime(batch_ts, '%H:%M') AS label, cate, rnk, name, hot
 FROM top_host_rows
 """)
+
+BATCHED_RECORDS_SQL = _with_parsed(
+    "SELECT line_id, file_id, batch_ts, cate, name, hot FROM batched")

@@ -23,3 +23,11 @@ def minute_label(batch_ts: Column, tz: str = "UTC") -> Column:
     """
     in_tz = F.from_utc_timestamp(F.to_utc_timestamp(batch_ts, F.current_timezone()), tz)
     return F.date_format(in_tz, "HH:mm")
+
+
+BATCH_KEY_FORMAT = "yyyyMMdd'T'HHmm"
+
+
+def batch_key(batch_ts: Column) -> Column:
+    """Path-safe UTC text key of a batch (``20260516T1904``), for partition folders."""
+    return F.date_format(F.to_utc_timestamp(batch_ts, F.current_timezone()), BATCH_KEY_FORMAT)

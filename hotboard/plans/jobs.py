@@ -97,3 +97,20 @@ def rank_influence(docs: DataFrame, out_dir: str, **params) -> DataFrame:
 
 def run_dir(spark: SparkSession, prefix: str) -> str:
     return new_run_dir(spark, prefix)
+
+
+def replay_landed(lines: DataFrame, out_dir: str, k: int = 10,
+                  interval: str = "1 minute") -> DataFrame:
+    """Replay from landed files read directly (see ``sources.read_landed_lines``).
+
+    Each line already carries its file's landing time, so batches need no join
+    with a file listing: the batch is computed per line.
+    """
+    from hotboard.functions import batch_end
+    records = cut_lineage(ops.heat_records(lines, keep=("modified_ts",)).select(
+        batch_end(F.col("modified_ts"), interval).alias("batch_ts"), "cate", "name", "hot"))
+    try:
+        publish_boards(records, out_dir, k)
+    finally:
+        records.unpersist()
+    return read_boards(lines.sparkSession, out_dir)

@@ -104,3 +104,12 @@ def test_since_skips_older_files(spark, scratch_dir):
         since="2026-05-16 19:05:00")
     got = {r.file_id for r in heat_jobs.read_records(spark, f"{scratch_dir}/rec").collect()}
     assert got == {5, 6, 7}
+
+
+def test_replay_from_landed_files_equals_replay_from_tables(spark, scratch_dir):
+    from hotboard.sources import read_landed_lines
+    glob = land(f"{scratch_dir}/in", FILES)
+    landed = sorted_rows(jobs.replay_landed(read_landed_lines(spark, glob, "json"),
+                                            f"{scratch_dir}/a"))
+    lines, files = tables(spark)
+    assert landed == sorted_rows(jobs.replay_leaderboards(lines, files, f"{scratch_dir}/b"))

@@ -5,7 +5,9 @@ directory, or else the ``spark.checkpoint.dir`` setting.  Nothing here picks
 a machine-local folder.
 """
 
+import threading
 import uuid
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +51,46 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return kept
 
 
+_held = threading.local()
+
+
+def _held_list() -> list:
+    if not hasattr(_held, "frames"):
+        _held.frames = []
+    return _held.frames
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Persist ``df`` (memory, then disk) and compute it once, for a plan that
+    reads it several times within one job.
+
+    The lineage stays short, so Spark recomputes any lost block from it; use
+    :func:`cut_lineage` where the lineage itself grows.  The frame stays
+    persisted until the enclosing :func:`released` block ends.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    _held_list().append(kept)
+    return kept
+
+
+@contextmanager
+def released():
+    """Unpersist, on leaving the block, every frame :func:`reuse` kept inside it.
+
+    Jobs wrap each unit of work (a replay, a micro-batch) in it once their
+    outputs are written, so a long-running stream holds no stale caches.
+    """
+    frames = _held_list()
+    mark = len(frames)
+    try:
+        yield
+    finally:
+        for df in frames[mark:]:
+            df.unpersist()
+        del frames[mark:]
+
+
 def new_run_dir(spark: SparkSession, prefix: str) -> str:
     """A fresh folder for one run's output tables.
 

@@ -13,7 +13,7 @@ vertex without out-edges is lost, and the final rescale makes ranks sum to N.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hotboard.lineage import checkpoint_dir
+from hotboard.lineage import cut_lineage, reuse
 
 DEFAULT_ITERATIONS = 3
 DEFAULT_RESET_PROB = 0.001
@@ -30,16 +30,18 @@ def pagerank(vertices: DataFrame, edges: DataFrame, iterations: int = DEFAULT_IT
              reset_prob: float = DEFAULT_RESET_PROB, checkpoint_interval: int = 5) -> DataFrame:
     """``(id, rank)`` for every vertex.
 
-    Each iteration joins the rank of every source to its weighted out-edges
-    and sums contributions per destination (partial sums on the map side, so
-    a famous destination is no hot spot).  Every ``checkpoint_interval``
-    iterations the ranks are checkpointed to cut the lineage, when the session
-    names a checkpoint folder.  The final rescale divides by a scalar subquery.
+    The vertex ids (hash-partitioned by id) and the weighted edges
+    (hash-partitioned by source) are persisted and computed once.  Each iteration then
+    joins co-partitioned ranks and edges without moving the edges, and
+    shuffles only the partial sums of contributions per destination (combined
+    on the map side, so a famous destination is no hot spot).  The ranks are
+    checkpointed every ``checkpoint_interval`` iterations, which bounds the
+    lineage, and persisted after the last, so the final rescale (a scalar
+    subquery for N / sum) reads them instead of recomputing them.
     """
-    ids = vertices.select("id")
-    weights = edge_weights(edges)
+    ids = reuse(vertices.select("id").repartition("id"))
+    weights = reuse(edge_weights(edges).repartition("src"))
     ranks = ids.select("id", F.lit(1.0).alias("rank"))
-    can_checkpoint = checkpoint_dir(vertices.sparkSession) is not None
     for i in range(iterations):
         contrib = weights.join(ranks.withColumnRenamed("id", "src"), "src") \
             .groupBy(F.col("dst").alias("id")) \
@@ -47,7 +49,9 @@ def pagerank(vertices: DataFrame, edges: DataFrame, iterations: int = DEFAULT_IT
         ranks = ids.join(contrib, "id", "left").select(
             "id", (F.lit(reset_prob) + F.lit(1.0 - reset_prob) * F.coalesce(F.col("s"), F.lit(0.0)))
             .alias("rank"))
-        if can_checkpoint and (i + 1) % checkpoint_interval == 0 and i + 1 < iterations:
-            ranks = ranks.checkpoint(eager=True)
+        if (i + 1) % checkpoint_interval == 0:
+            ranks = cut_lineage(ranks)
+        elif i + 1 == iterations:
+            ranks = reuse(ranks)
     scale = ranks.agg((F.count(F.lit(1)) / F.sum("rank")).alias("scale")).scalar()
     return ranks.select("id", (F.col("rank") * scale).alias("rank"))

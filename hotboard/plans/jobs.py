@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotboard import sinks
-from hotboard.lineage import cut_lineage, new_run_dir
+from hotboard.lineage import new_run_dir, released, reuse
 from hotboard.operators import boards, collapse, graph, ordering, pagerank
 from hotboard.operators import heat as ops
 
@@ -38,11 +38,12 @@ def publish_boards(records: DataFrame, out_dir: str, k: int = 10, epoch: int = 0
     only that version's folders are replaced and readers see each batch's
     latest version.
     """
-    top_cats = ops.top_categories(ops.category_totals(records), k)
-    sinks.write_category_docs(boards.category_docs(top_cats), f"{out_dir}/category_docs",
-                              epoch, replace_all)
-    sinks.write_host_docs(boards.host_docs(collapse.top_hosts(records, k)),
-                          f"{out_dir}/host_docs", epoch, replace_all)
+    with released():
+        top_cats = ops.top_categories(ops.category_totals(records), k)
+        sinks.write_category_docs(boards.category_docs(top_cats), f"{out_dir}/category_docs",
+                                  epoch, replace_all)
+        sinks.write_host_docs(boards.host_docs(collapse.top_hosts(records, k)),
+                              f"{out_dir}/host_docs", epoch, replace_all)
 
 
 def read_boards(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -55,16 +56,14 @@ def replay_leaderboards(lines: DataFrame, files: DataFrame, out_dir: str,
                         since=None, k: int = 10) -> DataFrame:
     """Recompute and store both boards for every batch; return the stored rows.
 
-    Lines are parsed and batched once and the records materialised, so both
+    Lines are parsed and batched once and the records persisted, so both
     boards read them without a second scan and parse.
     """
     files = ops.since_filter(files, since)
-    records = cut_lineage(ops.assign_batches(ops.heat_records(lines), files)
-                          .select("batch_ts", "cate", "name", "hot"))
-    try:
+    with released():
+        records = reuse(ops.assign_batches(ops.heat_records(lines), files)
+                        .select("batch_ts", "cate", "name", "hot"))
         publish_boards(records, out_dir, k)
-    finally:
-        records.unpersist()
     return read_boards(lines.sparkSession, out_dir)
 
 
@@ -89,9 +88,10 @@ def influence_report(docs: DataFrame, iterations: int = pagerank.DEFAULT_ITERATI
 
 def rank_influence(docs: DataFrame, out_dir: str, **params) -> DataFrame:
     """Store the rank report and the graph counts under ``out_dir``; return the report."""
-    report, counts = influence_report(docs, **params)
-    report.write.mode("overwrite").parquet(f"{out_dir}/rank_report")
-    counts.write.mode("overwrite").parquet(f"{out_dir}/graph_counts")
+    with released():
+        report, counts = influence_report(docs, **params)
+        report.write.mode("overwrite").parquet(f"{out_dir}/rank_report")
+        counts.write.mode("overwrite").parquet(f"{out_dir}/graph_counts")
     return docs.sparkSession.read.parquet(f"{out_dir}/rank_report")
 
 
@@ -107,10 +107,8 @@ def replay_landed(lines: DataFrame, out_dir: str, k: int = 10,
     with a file listing: the batch is computed per line.
     """
     from hotboard.functions import batch_end
-    records = cut_lineage(ops.heat_records(lines, keep=("modified_ts",)).select(
-        batch_end(F.col("modified_ts"), interval).alias("batch_ts"), "cate", "name", "hot"))
-    try:
+    with released():
+        records = reuse(ops.heat_records(lines, keep=("modified_ts",)).select(
+            batch_end(F.col("modified_ts"), interval).alias("batch_ts"), "cate", "name", "hot"))
         publish_boards(records, out_dir, k)
-    finally:
-        records.unpersist()
     return read_boards(lines.sparkSession, out_dir)

@@ -35,7 +35,8 @@ def heat_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def heat_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line with the one-minute batch its file arrived in."""
     lines, files = landed(spark, data_dir)
-    return ops.assign_batches(lines.select("line_id", "file_id"), files) \
+    return lines.select("line_id", "file_id") \
+        .join(ops.file_batches(files), "file_id", "left") \
         .select("line_id", "file_id", "batch_ts")
 
 
@@ -179,7 +180,7 @@ HEAT_REJECTS_SQL = _with_parsed(
     "SELECT line_id, file_id, value FROM checked WHERE NOT accepted")
 
 HEAT_BATCHES_SQL = _with_parsed("""
-SELECT l.line_id, l.file_id, f.batch_ts FROM heat_lines l JOIN file_batches f USING (file_id)
+SELECT l.line_id, l.file_id, f.batch_ts FROM heat_lines l LEFT JOIN file_batches f USING (file_id)
 """)
 
 BATCH_LABELS_SQL = _with_parsed("""

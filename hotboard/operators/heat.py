@@ -100,6 +100,21 @@ def category_totals(records: DataFrame) -> DataFrame:
     return records.groupBy("batch_ts", "cate").agg(F.sum("hot").cast("bigint").alias("hot"))
 
 
+def category_totals_by_file(records: DataFrame, files: DataFrame,
+                            interval: str = DEFAULT_INTERVAL) -> DataFrame:
+    """``(batch_ts, cate, hot)`` from unbatched records and the file listing.
+
+    Heat is summed per (file, category) before the join: a landed file lies
+    in one batch, so per-file sums add up to the batch totals, and the join
+    moves one row per file and category instead of one per line.  Lines of a
+    file sit together in the input, so the map-side partial sums already cut
+    the rows to about one per file and category.
+    """
+    per_file = records.groupBy("file_id", "cate").agg(F.sum("hot").alias("hot"))
+    return per_file.join(file_batches(files, interval), "file_id") \
+        .groupBy("batch_ts", "cate").agg(F.sum("hot").cast("bigint").alias("hot"))
+
+
 def top_categories(totals: DataFrame, k: int = 10) -> DataFrame:
     """``(batch_ts, rnk, cate, hot)``: the k largest totals of each batch.
 

@@ -52,8 +52,9 @@ def batch_intake_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total heat per category and batch."""
-    return ops.category_totals(batched_records(spark, data_dir))
+    """Total heat per category and batch (summed per file before the join)."""
+    lines, files = landed(spark, data_dir)
+    return ops.category_totals_by_file(ops.heat_records(lines), files)
 
 
 def top_categories(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -114,3 +114,16 @@ def test_board_histories(spark):
              boards.host_board_history(collapse.top_hosts(records)).collect()}
     a = hosts[("games", "A")]
     assert (a.entries, a.batches, a.best_rnk, a.best_hot) == (3, 2, 1, 100)
+
+
+def test_totals_summed_per_file_equal_totals_of_batched_lines(spark):
+    values = ['{"cate":"a","hot":1}', '{"cate":"a","hot":2}', '{"cate":"b","hot":4}',
+              '{"cate":"a","hot":8}', "bad", '{"cate":"b","hot":16}']
+    lines = lines_frame(spark, values, file_ids=[1, 1, 2, 3, 3, 4])
+    files = files_frame(spark, [(1, "2026-05-16 19:03:01"), (2, "2026-05-16 19:03:50"),
+                                (3, "2026-05-16 19:04:10"), (4, "2026-05-16 19:30:00")])
+    records = ops.heat_records(lines)
+    direct = sorted(map(tuple, ops.category_totals(ops.assign_batches(records, files)).collect()))
+    by_file = sorted(map(tuple, ops.category_totals_by_file(records, files).collect()))
+    assert by_file == direct
+    assert len(direct) == 4

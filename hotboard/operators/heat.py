@@ -148,3 +148,60 @@ def category_host_lists(records: DataFrame) -> DataFrame:
         .select("batch_ts", "cate", F.transform(
             "_l", lambda e: F.struct(e["name"].alias("name"),
                                      F.bitwise_not(e["k"]).alias("hot"))).alias("list"))
+
+
+# Landed paths look like landing/heat/2026-05-16/1903/crawler-007-0000123.json
+# (a .retry.json suffix marks a re-delivery): written minute, crawler, sequence.
+_PATH_MINUTE = r"/(\d{4}-\d{2}-\d{2})/(\d{4})/"
+_PATH_CRAWLER = r"crawler-(\d+)-"
+_RETRY_SUFFIX = ".retry.json"
+
+
+def file_origin(files: DataFrame) -> DataFrame:
+    """Listing plus ``written_ts`` (minute in the path), ``crawler`` and ``retry``."""
+    day = F.regexp_extract("path", _PATH_MINUTE, 1)
+    hhmm = F.regexp_extract("path", _PATH_MINUTE, 2)
+    written = F.when(day != "", F.try_to_timestamp(F.concat_ws(" ", day, hhmm),
+                                                   F.lit("yyyy-MM-dd HHmm")))
+    crawler = F.regexp_extract("path", _PATH_CRAWLER, 1)
+    return files.select(
+        "*", written.alias("written_ts"),
+        F.when(crawler != "", crawler).alias("crawler"),
+        F.col("path").endswith(_RETRY_SUFFIX).alias("retry"))
+
+
+def landing_delays(files: DataFrame, late_after_minutes: int = 2,
+                   interval: str = DEFAULT_INTERVAL) -> DataFrame:
+    """Per batch: files, re-deliveries, late files and the worst delay in minutes.
+
+    A file's delay is its landing minute minus the minute written in its path;
+    it is late from ``late_after_minutes`` on.  Re-deliveries count like other
+    files.  Files whose path carries no minute have no delay.
+    """
+    delay = (F.unix_timestamp(F.date_trunc("minute", "modified_ts"))
+             - F.unix_timestamp("written_ts")) / 60
+    return file_origin(files).select(
+        batch_end(F.col("modified_ts"), interval).alias("batch_ts"), "retry",
+        delay.cast("bigint").alias("delay")) \
+        .groupBy("batch_ts").agg(
+            F.count(F.lit(1)).alias("files"),
+            F.count_if("retry").alias("retry_files"),
+            F.count_if(F.col("delay") >= late_after_minutes).alias("late_files"),
+            F.max("delay").alias("max_delay_minutes"))
+
+
+def crawler_quality(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Per crawler: files, empty files, re-deliveries, lines, rejected lines.
+
+    Lines are reduced to per-file counts first (map-side), then joined to the
+    listing; crawlers come from the file paths.
+    """
+    per_file = parse_heat(lines).groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(~F.col("accepted")).alias("rejected"))
+    return file_origin(files).join(per_file, "file_id", "left").groupBy("crawler").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if(F.col("lines").isNull()).alias("empty_files"),
+        F.count_if("retry").alias("retry_files"),
+        F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("lines"),
+        F.coalesce(F.sum("rejected"), F.lit(0)).cast("bigint").alias("rejected"))

@@ -92,6 +92,17 @@ def host_board_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return boards.host_board_history(top_hosts(spark, data_dir))
 
 
+def landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch: deliveries, re-deliveries and how late files land."""
+    return ops.landing_delays(read_landing_files(spark, data_dir))
+
+
+def crawler_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per crawler: files, empty files, re-deliveries, lines and rejected lines."""
+    lines, files = landed(spark, data_dir)
+    return ops.crawler_quality(lines, files)
+
+
 def category_docs_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category documents, computed but not stored."""
     return boards.category_docs(top_categories(spark, data_dir))
@@ -257,3 +268,32 @@ FROM top_host_rows
 
 BATCHED_RECORDS_SQL = _with_parsed(
     "SELECT line_id, file_id, batch_ts, cate, name, hot FROM batched")
+
+LANDING_DELAYS_SQL = _with_parsed("""
+SELECT batch_ts, count(*) AS files,
+       count(*) FILTER (WHERE path LIKE '%.retry.json') AS retry_files,
+       count(*) FILTER (WHERE delay >= 2) AS late_files,
+       max(delay) AS max_delay_minutes
+FROM (
+    SELECT f.path, b.batch_ts,
+           CAST((epoch(date_trunc('minute', timezone('UTC', f.modified_ts)))
+                 - epoch(strptime(regexp_extract(f.path, '/(\\d{4}-\\d{2}-\\d{2})/(\\d{4})/', 1)
+                                  || ' ' ||
+                                  regexp_extract(f.path, '/(\\d{4}-\\d{2}-\\d{2})/(\\d{4})/', 2),
+                                  '%Y-%m-%d %H%M'))) / 60 AS BIGINT) AS delay
+    FROM landing_files f JOIN file_batches b USING (file_id))
+GROUP BY batch_ts
+""")
+
+CRAWLER_QUALITY_SQL = _with_parsed("""
+SELECT nullif(regexp_extract(f.path, 'crawler-(\\d+)-', 1), '') AS crawler,
+       count(*) AS files,
+       count(*) FILTER (WHERE c.lines IS NULL) AS empty_files,
+       count(*) FILTER (WHERE f.path LIKE '%.retry.json') AS retry_files,
+       CAST(coalesce(sum(c.lines), 0) AS BIGINT) AS lines,
+       CAST(coalesce(sum(c.rejected), 0) AS BIGINT) AS rejected
+FROM landing_files f
+LEFT JOIN (SELECT file_id, count(*) AS lines, count(*) FILTER (WHERE NOT accepted) AS rejected
+           FROM checked GROUP BY file_id) c USING (file_id)
+GROUP BY 1
+""")

@@ -28,6 +28,8 @@ CASES = {
     "category_board_history": (heat.category_board_history, heat.CATEGORY_BOARD_HISTORY_SQL),
     "host_board_history": (heat.host_board_history, heat.HOST_BOARD_HISTORY_SQL),
     "heat_leaderboard_replay": (published.heat_leaderboard_replay, heat.BOARD_ROWS_SQL),
+    "landing_delays": (heat.landing_delays, heat.LANDING_DELAYS_SQL),
+    "crawler_quality": (heat.crawler_quality, heat.CRAWLER_QUALITY_SQL),
     "room_docs_normalized": (graph.room_docs_normalized, graph.ROOM_DOCS_NORMALIZED_SQL),
     "friend_edges": (graph.friend_edges, graph.FRIEND_EDGES_SQL),
     "first_seen_names": (graph.first_seen_names, graph.FIRST_SEEN_NAMES_SQL),

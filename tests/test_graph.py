@@ -1,4 +1,6 @@
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hotboard import schemas
@@ -102,3 +104,37 @@ def test_more_iterations_cut_lineage(spark):
     ranks = pagerank.pagerank(vertices, edges, iterations=12, checkpoint_interval=4)
     total = ranks.agg(F.sum("rank")).collect()[0][0]
     assert total == pytest.approx(6.0)
+
+
+def brute_force_pagerank(room_ids, entries, iterations=3, p=0.001):
+    """Direct transcription of the formula over Python dicts."""
+    vertices = set(room_ids) | {d for _, d in entries}
+    out = {}
+    for s, _ in entries:
+        out[s] = out.get(s, 0) + 1
+    r = {v: 1.0 for v in vertices}
+    for _ in range(iterations):
+        nxt = {v: 0.0 for v in vertices}
+        for s, d in entries:
+            nxt[d] += r[s] / out[s]
+        r = {v: p + (1 - p) * nxt[v] for v in vertices}
+    total = sum(r.values())
+    return {v: x * len(vertices) / total for v, x in r.items()}
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lists=st.lists(st.lists(st.integers(min_value=1, max_value=12), max_size=6),
+                      min_size=1, max_size=8),
+       iterations=st.integers(min_value=0, max_value=4))
+def test_pagerank_matches_brute_force(spark, lists, iterations):
+    rows = [(i, f"o{i}", i + 1, None, [(f, None, None, None) for f in friends])
+            for i, friends in enumerate(lists)]
+    rooms = graph.normalize_rooms(docs(spark, rows))
+    edges = graph.friend_edges(rooms)
+    vertices = graph.graph_vertices(rooms, edges, graph.first_seen_names(edges))
+    got = {r.id: r.rank for r in pagerank.pagerank(vertices, edges, iterations).collect()}
+    entries = [(i + 1, f) for i, friends in enumerate(lists) for f in friends]
+    expect = brute_force_pagerank([i + 1 for i in range(len(lists))], entries, iterations)
+    assert got.keys() == expect.keys()
+    for v in expect:
+        assert got[v] == pytest.approx(expect[v], rel=1e-9, abs=1e-12)

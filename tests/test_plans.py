@@ -31,3 +31,17 @@ def test_top_categories_limit_each_batch_before_the_shuffle(spark):
     text = plan(heat.top_categories(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in text
     assert "partial_sum" in text
+
+
+@pytest.mark.parametrize("query", [heat.top_hosts, heat.host_repeat_collapse,
+                                   heat.top_categories, graph.rank_order],
+                         ids=lambda q: q.__name__)
+def test_results_ignore_partition_count(spark, query):
+    results = []
+    for partitions in ("1", "3", "8"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        try:
+            results.append(sorted(map(tuple, query(spark, data_dir("sf0.001")).collect())))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert results[0] == results[1] == results[2]

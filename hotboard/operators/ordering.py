@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hotboard.lineage import cut_lineage
+from hotboard.lineage import reuse
 
 
 def with_global_position(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
@@ -13,9 +13,11 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "pos")
     locally (``monotonically_increasing_id`` counts within a partition) and a
     table with one row per partition supplies the offsets.  That table is as
     small as the partition count, which bounds the broadcast.  The sorted rows
-    are materialised once so both uses see the same partitioning.
+    are persisted once so both uses read the same rows; a lost block is
+    recomputed from the same sort output (``order`` must be a total order,
+    e.g. end with a unique column), so its numbering does not change.
     """
-    tagged = cut_lineage(df.orderBy(*order).select(
+    tagged = reuse(df.orderBy(*order).select(
         "*", F.spark_partition_id().alias("_pid"),
         F.monotonically_increasing_id().alias("_mid")))
     offsets = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).select(

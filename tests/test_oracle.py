@@ -64,3 +64,14 @@ def test_query_matches_reference_sql(spark, name, folder):
     expect = duckdb_rows(data_dir(folder), sql)
     assert len(got) == len(expect)
     assert got == expect
+
+
+@pytest.mark.parametrize("bucket_bits", [8, 20])
+def test_split_path_matches_reference_sql(spark, bucket_bits):
+    from hotboard.operators import collapse
+    folder = data_dir("sf0.01")
+    records = heat.batched_records(spark, folder)
+    got = rows_of(collapse.collapse_repeats(records, bucket_bits, split_rows=0))
+    assert got == duckdb_rows(folder, heat.HOST_REPEAT_COLLAPSE_SQL)
+    top = rows_of(collapse.top_hosts(records, 10, bucket_bits, split_rows=0))
+    assert top == duckdb_rows(folder, heat.TOP_HOSTS_SQL)

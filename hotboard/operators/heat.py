@@ -25,9 +25,16 @@ def parse_heat(lines: DataFrame, value_col: str = "value") -> DataFrame:
 
 
 def heat_records(lines: DataFrame, value_col: str = "value",
-                 keep: tuple[str, ...] = ("line_id", "file_id")) -> DataFrame:
-    """Accepted lines as typed records ``keep + (cate, name, hot)``."""
+                 keep: tuple[str, ...] = ("line_id", "file_id"),
+                 strict: bool = False) -> DataFrame:
+    """Accepted lines as typed records ``keep + (cate, name, hot)``.
+
+    Rejected lines are left out (see :func:`heat_rejects`); with ``strict``
+    any rejected line raises instead, after a check that stops at the first.
+    """
     parsed = parse_heat(lines, value_col)
+    if strict and not parsed.where(~F.col("accepted")).isEmpty():
+        raise ValueError("heat lines that are not records were found; see heat_rejects")
     return parsed.where("accepted").select(*keep, "cate", "name", "hot")
 
 

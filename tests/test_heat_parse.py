@@ -78,3 +78,10 @@ def test_each_line_is_parsed_once(spark):
     plan = ops.heat_records(lines_frame(spark, ["{}"]))._jdf.queryExecution() \
         .executedPlan().toString()
     assert plan.count("parseJson(") == 1
+
+
+def test_strict_parsing_raises_on_a_reject(spark):
+    lines = lines_frame(spark, [ACCEPTED[0][0], REJECTED[0]])
+    with pytest.raises(ValueError):
+        ops.heat_records(lines, strict=True)
+    assert ops.heat_records(lines_frame(spark, [ACCEPTED[0][0]]), strict=True).count() == 1

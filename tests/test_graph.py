@@ -9,7 +9,7 @@ from hotboard.plans import jobs
 
 # Made-up room documents: a parallel edge, a self-loop, an isolated room (4),
 # a room nobody lists (5), a friend-only id (9) and conflicting names.
-R1 = [
+SMALL_GRAPH = [
     (1, "o1", 1, "r1", [(2, "bo", None, False), (3, "cy", None, True), (2, "bo2", None, False)]),
     (2, "o2", 2, "r2", [(3, "cy2", None, False), (9, "zed", "z.png", True)]),
     (3, "o3", 3, "r3", [(1, "al", None, True), (3, "cy", None, True)]),
@@ -17,7 +17,7 @@ R1 = [
     (5, "o5", 5, "r5", [(1, "al2", None, False)]),
 ]
 
-R1_REPORT = [(4, 0.001892347, None), (5, 0.001892347, None), (2, 0.843563899, "bo"),
+SMALL_GRAPH_REPORT = [(4, 0.001892347, None), (5, 0.001892347, None), (2, 0.843563899, "bo"),
              (9, 0.946805115, "zed"), (1, 1.420994101, "al"), (3, 2.784852190, "cy")]
 
 
@@ -25,11 +25,11 @@ def docs(spark, rows):
     return spark.createDataFrame(rows, schemas.ROOM_DOCS)
 
 
-def test_r1_report_matches_graphx_ranks(spark):
-    report, counts = jobs.influence_report(docs(spark, R1))
+def test_small_graph_report_matches_known_ranks(spark):
+    report, counts = jobs.influence_report(docs(spark, SMALL_GRAPH))
     got = [(r.id, r.rank, r.name) for r in report.orderBy("pos").collect()]
-    assert [(i, n) for i, _, n in got] == [(i, n) for i, _, n in R1_REPORT]
-    for (_, rank, _), (_, expect, _) in zip(got, R1_REPORT):
+    assert [(i, n) for i, _, n in got] == [(i, n) for i, _, n in SMALL_GRAPH_REPORT]
+    for (_, rank, _), (_, expect, _) in zip(got, SMALL_GRAPH_REPORT):
         assert rank == pytest.approx(expect, abs=1e-8)
     assert sum(r for _, r, _ in got) == pytest.approx(6.0)
     c = counts.collect()[0]
@@ -37,14 +37,14 @@ def test_r1_report_matches_graphx_ranks(spark):
 
 
 def test_missing_friend_list_changes_nothing(spark):
-    rows = [r if r[0] != 4 else (4, "o4", 4, "r4", None) for r in R1]
+    rows = [r if r[0] != 4 else (4, "o4", 4, "r4", None) for r in SMALL_GRAPH]
     report, _ = jobs.influence_report(docs(spark, rows))
     assert [(r.id, r.name) for r in report.orderBy("pos").collect()] == \
-        [(i, n) for i, _, n in R1_REPORT]
+        [(i, n) for i, _, n in SMALL_GRAPH_REPORT]
 
 
 def test_vertices_and_names(spark):
-    rooms = graph.normalize_rooms(docs(spark, R1))
+    rooms = graph.normalize_rooms(docs(spark, SMALL_GRAPH))
     edges = graph.friend_edges(rooms)
     names = graph.first_seen_names(edges)
     vertices = {r.id: r.name for r in graph.graph_vertices(rooms, edges, names).collect()}
@@ -79,7 +79,7 @@ def test_unsigned_ids_null_ids_and_null_first_names(spark):
 
 
 def test_quality_report(spark):
-    rows = R1 + [(6, "o6", None, None, [(1, "a", None, None)]),
+    rows = SMALL_GRAPH + [(6, "o6", None, None, [(1, "a", None, None)]),
                  (7, "o7", -5, None, [(None, "n", None, None), (2, "bo", None, None)]),
                  (8, "o8", 1, None, None)]
     q = graph.room_doc_quality(docs(spark, rows)).collect()[0].asDict()
@@ -98,7 +98,7 @@ def test_empty_graph_gives_no_ranks(spark):
 
 
 def test_more_iterations_cut_lineage(spark):
-    rooms = graph.normalize_rooms(docs(spark, R1))
+    rooms = graph.normalize_rooms(docs(spark, SMALL_GRAPH))
     edges = graph.friend_edges(rooms)
     vertices = graph.graph_vertices(rooms, edges, graph.first_seen_names(edges))
     ranks = pagerank.pagerank(vertices, edges, iterations=12, checkpoint_interval=4)

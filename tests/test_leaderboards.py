@@ -6,17 +6,17 @@ from support import files_frame, lines_frame, records_frame
 
 B = dt.datetime(2026, 5, 16, 19, 4)
 
-H2 = [("games", "A", 100), ("games", "A", 90), ("games", "B", 80), ("games", "A", 70),
+GAMES_AND_MUSIC = [("games", "A", 100), ("games", "A", 90), ("games", "B", 80), ("games", "A", 70),
       ("games", "C", 60), ("music", "D", 50), ("music", "E", 50), ("music", "D", 50)]
 
 
 def test_category_totals_count_every_record(spark):
-    got = ops.category_totals(records_frame(spark, H2)).collect()
+    got = ops.category_totals(records_frame(spark, GAMES_AND_MUSIC)).collect()
     assert sorted((r.cate, r.hot) for r in got) == [("games", 400), ("music", 150)]
 
 
 def test_hosts_collapse_only_consecutive_repeats(spark):
-    got = collapse.top_hosts(records_frame(spark, H2)).collect()
+    got = collapse.top_hosts(records_frame(spark, GAMES_AND_MUSIC)).collect()
     by_cate = {}
     for r in sorted(got, key=lambda r: (r.cate, r.rnk)):
         by_cate.setdefault(r.cate, []).append((r.name, r.hot))
@@ -79,7 +79,7 @@ def test_intake_counts_include_empty_files(spark):
 
 
 def test_documents_keep_rank_order(spark):
-    records = records_frame(spark, H2)
+    records = records_frame(spark, GAMES_AND_MUSIC)
     top = ops.top_categories(ops.category_totals(records))
     doc = boards.category_docs(top).collect()[0]
     assert doc.timeStamp == "19:04"
@@ -91,13 +91,13 @@ def test_documents_keep_rank_order(spark):
 
 
 def test_preview_is_the_smallest_category_not_the_largest(spark):
-    totals = ops.category_totals(records_frame(spark, H2))
+    totals = ops.category_totals(records_frame(spark, GAMES_AND_MUSIC))
     assert [(r.cate, r.hot) for r in ops.category_preview(totals).collect()] == [("games", 400)]
     assert ops.category_preview(totals, 5).count() == 2
 
 
 def test_host_lists_keep_every_named_observation(spark):
-    rows = H2 + [("games", None, 500)]
+    rows = GAMES_AND_MUSIC + [("games", None, 500)]
     lists = {r.cate: r.list for r in ops.category_host_lists(records_frame(spark, rows)).collect()}
     assert [(e.name, e.hot) for e in lists["games"]] == \
         [("A", 100), ("A", 90), ("B", 80), ("A", 70), ("C", 60)]
@@ -105,7 +105,7 @@ def test_host_lists_keep_every_named_observation(spark):
 
 
 def test_board_histories(spark):
-    records = records_frame(spark, H2).unionByName(
+    records = records_frame(spark, GAMES_AND_MUSIC).unionByName(
         records_frame(spark, [("games", "A", 5)], batch="2026-05-16 19:05:00"))
     top = ops.top_categories(ops.category_totals(records))
     hist = {r.cate: r for r in boards.category_board_history(top).collect()}

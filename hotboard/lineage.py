@@ -26,29 +26,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def require_checkpoint_dir(spark: SparkSession) -> str:
-    found = checkpoint_dir(spark)
-    if not found:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return found
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` once, for plans that read it more than once.
 
     With a checkpoint folder the rows are written there (a reliable
     checkpoint, which keeps ``df``'s partitioning); they are persisted for the
     duration of the write so the checkpoint does not compute them twice.
-    Without one the rows stay persisted to memory and disk, and Spark
-    recomputes lost blocks from the (deterministic) lineage.
+    Without one the rows stay persisted as by :func:`reuse`.
     """
+    if not checkpoint_dir(df.sparkSession):
+        return reuse(df)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if checkpoint_dir(df.sparkSession):
-        out = kept.checkpoint(eager=True)
-        kept.unpersist()
-        return out
-    kept.count()
-    return kept
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
 
 
 _held = threading.local()

@@ -29,21 +29,19 @@ def board_rows_from_docs(category_docs: DataFrame, host_docs: DataFrame) -> Data
     return cats.unionByName(hosts)
 
 
-def publish_boards(records: DataFrame, out_dir: str, k: int = 10, epoch: int = 0,
-                   replace_all: bool = True) -> None:
+def publish_boards(records: DataFrame, out_dir: str, k: int = 10, epoch: int = 0) -> None:
     """Rank batched records and store both boards' documents under ``out_dir``.
 
     ``records`` needs ``batch_ts, cate, name, hot``.  The documents are stored
-    as version ``epoch``; ``replace_all`` replaces the whole tables, otherwise
-    only that version's folders are replaced and readers see each batch's
-    latest version.
+    as version ``epoch``, replacing that version's folders; readers see each
+    batch's latest version.
     """
     with released():
         top_cats = ops.top_categories(ops.category_totals(records), k)
         sinks.write_category_docs(boards.category_docs(top_cats), f"{out_dir}/category_docs",
-                                  epoch, replace_all)
+                                  epoch)
         sinks.write_host_docs(boards.host_docs(collapse.top_hosts(records, k)),
-                              f"{out_dir}/host_docs", epoch, replace_all)
+                              f"{out_dir}/host_docs", epoch)
 
 
 def read_boards(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -26,6 +26,21 @@ def edge_weights(edges: DataFrame) -> DataFrame:
     return pairs.join(out, "src").select("src", "dst", (F.col("c") / F.col("out")).alias("w"))
 
 
+def pagerank_step(ids: DataFrame, weights: DataFrame, ranks: DataFrame,
+                  reset_prob: float = DEFAULT_RESET_PROB) -> DataFrame:
+    """One iteration: ``(id, rank)`` from the previous ranks.
+
+    Contributions ``rank(u) * w(u, v)`` are summed per destination (partial
+    sums on the map side); a vertex without in-edges gets ``reset_prob``.
+    """
+    contrib = weights.join(ranks.withColumnRenamed("id", "src"), "src") \
+        .groupBy(F.col("dst").alias("id")) \
+        .agg(F.sum(F.col("rank") * F.col("w")).alias("s"))
+    return ids.join(contrib, "id", "left").select(
+        "id", (F.lit(reset_prob) + F.lit(1.0 - reset_prob) * F.coalesce(F.col("s"), F.lit(0.0)))
+        .alias("rank"))
+
+
 def pagerank(vertices: DataFrame, edges: DataFrame, iterations: int = DEFAULT_ITERATIONS,
              reset_prob: float = DEFAULT_RESET_PROB, checkpoint_interval: int = 5) -> DataFrame:
     """``(id, rank)`` for every vertex.
@@ -39,16 +54,15 @@ def pagerank(vertices: DataFrame, edges: DataFrame, iterations: int = DEFAULT_IT
     lineage, and persisted after the last, so the final rescale (a scalar
     subquery for N / sum) reads them instead of recomputing them.
     """
+    # Both are hashed into spark.sql.shuffle.partitions partitions, the count
+    # every later shuffle uses, so the iterations' joins find them already
+    # co-partitioned; a different count would make Spark reshuffle the edges
+    # in every iteration.
     ids = reuse(vertices.select("id").repartition("id"))
     weights = reuse(edge_weights(edges).repartition("src"))
     ranks = ids.select("id", F.lit(1.0).alias("rank"))
     for i in range(iterations):
-        contrib = weights.join(ranks.withColumnRenamed("id", "src"), "src") \
-            .groupBy(F.col("dst").alias("id")) \
-            .agg(F.sum(F.col("rank") * F.col("w")).alias("s"))
-        ranks = ids.join(contrib, "id", "left").select(
-            "id", (F.lit(reset_prob) + F.lit(1.0 - reset_prob) * F.coalesce(F.col("s"), F.lit(0.0)))
-            .alias("rank"))
+        ranks = pagerank_step(ids, weights, ranks, reset_prob)
         if (i + 1) % checkpoint_interval == 0:
             ranks = cut_lineage(ranks)
         elif i + 1 == iterations:

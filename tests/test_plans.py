@@ -45,3 +45,26 @@ def test_results_ignore_partition_count(spark, query):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1] == results[2]
+
+
+def test_pagerank_iterations_do_not_move_the_edges(spark):
+    from pyspark.sql import functions as F
+
+    from hotboard.lineage import released, reuse
+    from hotboard.operators import pagerank as pr
+
+    vertices = spark.range(200).select(F.col("id"))
+    weights = spark.range(1000).select((F.col("id") % 200).alias("src"),
+                                       ((F.col("id") * 7) % 200).alias("dst"),
+                                       F.lit(0.2).alias("w"))
+    with released():
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        try:
+            ids = reuse(vertices.repartition("id"))
+            edges = reuse(weights.repartition("src"))
+            step = pr.pagerank_step(ids, edges, ids.select("id", F.lit(1.0).alias("rank")))
+            text = plan(step)
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffles = [line for line in text.splitlines() if "ENSURE_REQUIREMENTS" in line]
+    assert shuffles and all("hashpartitioning(dst" in line for line in shuffles)

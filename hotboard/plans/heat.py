@@ -92,6 +92,12 @@ def host_board_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return boards.host_board_history(top_hosts(spark, data_dir))
 
 
+def board_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every minute of the landing span with the size of its category board."""
+    return boards.board_gaps(top_categories(spark, data_dir),
+                             ops.file_batches(read_landing_files(spark, data_dir)))
+
+
 def landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: deliveries, re-deliveries and how late files land."""
     return ops.landing_delays(read_landing_files(spark, data_dir))
@@ -297,3 +303,10 @@ LEFT JOIN (SELECT file_id, count(*) AS lines, count(*) FILTER (WHERE NOT accepte
            FROM checked GROUP BY file_id) c USING (file_id)
 GROUP BY 1
 """)
+
+BOARD_GAPS_SQL = _with_parsed("""
+SELECT m.batch_ts, coalesce(t.entries, 0) AS entries, coalesce(t.entries, 0) < 10 AS short
+FROM (SELECT unnest(generate_series(min(batch_ts), max(batch_ts), INTERVAL 1 MINUTE)) AS batch_ts
+      FROM file_batches) m
+LEFT JOIN (SELECT batch_ts, count(*) AS entries FROM top_cats GROUP BY batch_ts) t USING (batch_ts)
+""")

@@ -1,4 +1,4 @@
-"""Heat records: parsing, batching and per-batch category totals.
+"""Heat records: parsing, batching, per-batch category totals and feed monitoring.
 
 All operators take and return DataFrames and group by ``batch_ts``, so the same
 code ranks one live micro-batch or a month of history.

@@ -92,6 +92,11 @@ def host_board_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return boards.host_board_history(top_hosts(spark, data_dir))
 
 
+def host_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per minute and category, how each board host moved since the previous board."""
+    return boards.host_rank_changes(top_hosts(spark, data_dir))
+
+
 def board_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every minute of the landing span with the size of its category board."""
     return boards.board_gaps(top_categories(spark, data_dir),
@@ -310,3 +315,12 @@ FROM (SELECT unnest(generate_series(min(batch_ts), max(batch_ts), INTERVAL 1 MIN
       FROM file_batches) m
 LEFT JOIN (SELECT batch_ts, count(*) AS entries FROM top_cats GROUP BY batch_ts) t USING (batch_ts)
 """)
+
+HOST_RANK_CHANGES_SQL = _with_parsed("""
+SELECT b.batch_ts, b.cate, b.name, b.rnk, p.prev_batch, o.rnk AS prev_rnk, o.rnk - b.rnk AS change
+FROM (SELECT batch_ts, cate, name, min(rnk) AS rnk FROM top_host_rows GROUP BY ALL) b
+JOIN (SELECT cate, batch_ts, lag(batch_ts) OVER (PARTITION BY cate ORDER BY batch_ts) AS prev_batch
+      FROM (SELECT DISTINCT cate, batch_ts FROM top_host_rows)) p USING (cate, batch_ts)
+LEFT JOIN (SELECT batch_ts, cate, name, min(rnk) AS rnk FROM top_host_rows GROUP BY ALL) o
+       ON o.cate = b.cate AND o.batch_ts = p.prev_batch AND o.name = b.name
+""")

@@ -127,3 +127,18 @@ def test_totals_summed_per_file_equal_totals_of_batched_lines(spark):
     by_file = sorted(map(tuple, ops.category_totals_by_file(records, files).collect()))
     assert by_file == direct
     assert len(direct) == 4
+
+
+def test_host_rank_changes_follow_the_category_s_previous_board(spark):
+    rows = [("2026-05-16 19:04:00", "games", "A", 100), ("2026-05-16 19:04:00", "games", "B", 90),
+            ("2026-05-16 19:04:00", "games", "A", 80), ("2026-05-16 19:06:00", "games", "B", 50),
+            ("2026-05-16 19:06:00", "games", "C", 40), ("2026-05-16 19:06:00", "games", "A", 30),
+            ("2026-05-16 19:05:00", "music", "D", 10)]
+    records = spark.createDataFrame(
+        [(dt.datetime.fromisoformat(b), c, n, h) for b, c, n, h in rows],
+        "batch_ts timestamp, cate string, name string, hot bigint")
+    got = {(r.batch_ts.minute, r.cate, r.name): (r.rnk, r.prev_rnk, r.change)
+           for r in boards.host_rank_changes(collapse.top_hosts(records)).collect()}
+    assert got == {(4, "games", "A"): (1, None, None), (4, "games", "B"): (2, None, None),
+                   (6, "games", "B"): (1, 2, 1), (6, "games", "C"): (2, None, None),
+                   (6, "games", "A"): (3, 1, -2), (5, "music", "D"): (1, None, None)}

@@ -122,6 +122,18 @@ def category_totals_by_file(records: DataFrame, files: DataFrame,
         .groupBy("batch_ts", "cate").agg(F.sum("hot").cast("bigint").alias("hot"))
 
 
+def category_share(totals: DataFrame) -> DataFrame:
+    """``(batch_ts, cate, hot, share)``: each category's share of its batch's heat.
+
+    The batch total is a window sum over the batch's category totals (one row
+    per category, so no large group); ``share`` is null when it is zero.
+    """
+    total = F.sum("hot").over(Window.partitionBy("batch_ts"))
+    return totals.select("batch_ts", "cate", "hot",
+                         F.try_divide(F.col("hot").cast("double"), total.cast("double"))
+                         .alias("share"))
+
+
 def top_categories(totals: DataFrame, k: int = 10) -> DataFrame:
     """``(batch_ts, rnk, cate, hot)``: the k largest totals of each batch.
 

@@ -57,6 +57,11 @@ def category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.category_totals_by_file(ops.heat_records(lines), files)
 
 
+def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's share of its batch's total heat."""
+    return ops.category_share(category_totals(spark, data_dir))
+
+
 def top_categories(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k hottest categories of each batch."""
     return ops.top_categories(category_totals(spark, data_dir), k)
@@ -324,3 +329,10 @@ JOIN (SELECT cate, batch_ts, lag(batch_ts) OVER (PARTITION BY cate ORDER BY batc
 LEFT JOIN (SELECT batch_ts, cate, name, min(rnk) AS rnk FROM top_host_rows GROUP BY ALL) o
        ON o.cate = b.cate AND o.batch_ts = p.prev_batch AND o.name = b.name
 """)
+
+CATEGORY_SHARE_SQL = _with_parsed("""
+SELECT batch_ts, cate, hot,
+       CAST(hot AS DOUBLE) / NULLIF(CAST(sum(hot) OVER (PARTITION BY batch_ts) AS DOUBLE), 0)
+           AS share
+FROM totals
+""")

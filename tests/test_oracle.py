@@ -19,6 +19,7 @@ CASES = {
     "batch_intake_counts": (heat.batch_intake_counts, heat.BATCH_INTAKE_COUNTS_SQL),
     "category_totals": (heat.category_totals, heat.CATEGORY_TOTALS_SQL),
     "top_categories": (heat.top_categories, heat.TOP_CATEGORIES_SQL),
+    "category_share": (heat.category_share, heat.CATEGORY_SHARE_SQL),
     "category_preview": (heat.category_preview, heat.CATEGORY_PREVIEW_SQL),
     "category_docs": (published.category_docs, heat.CATEGORY_DOCS_SQL),
     "category_host_lists": (heat.category_host_lists, heat.CATEGORY_HOST_LISTS_SQL),

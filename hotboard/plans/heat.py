@@ -102,6 +102,11 @@ def host_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return boards.host_rank_changes(top_hosts(spark, data_dir))
 
 
+def host_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive boards of its category on which each host appears."""
+    return boards.host_streaks(top_hosts(spark, data_dir))
+
+
 def board_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every minute of the landing span with the size of its category board."""
     return boards.board_gaps(top_categories(spark, data_dir),
@@ -336,3 +341,14 @@ SELECT batch_ts, cate, hot,
            AS share
 FROM totals
 """)
+
+HOST_STREAKS_SQL = _with_parsed("""
+SELECT cate, name, min(batch_ts) AS start_batch, max(batch_ts) AS end_batch,
+       count(*) AS boards, min(rnk) AS best_rnk
+FROM (
+    SELECT a.*, n.board_no - row_number() OVER (PARTITION BY a.cate, a.name ORDER BY n.board_no) AS run
+    FROM (SELECT cate, name, batch_ts, min(rnk) AS rnk FROM top_host_rows GROUP BY ALL) a
+    JOIN (SELECT cate, batch_ts, row_number() OVER (PARTITION BY cate ORDER BY batch_ts) AS board_no
+          FROM (SELECT DISTINCT cate, batch_ts FROM top_host_rows)) n USING (cate, batch_ts))
+GROUP BY cate, name, run
+""")

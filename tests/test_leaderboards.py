@@ -142,3 +142,16 @@ def test_host_rank_changes_follow_the_category_s_previous_board(spark):
     assert got == {(4, "games", "A"): (1, None, None), (4, "games", "B"): (2, None, None),
                    (6, "games", "B"): (1, 2, 1), (6, "games", "C"): (2, None, None),
                    (6, "games", "A"): (3, 1, -2), (5, "music", "D"): (1, None, None)}
+
+
+def test_host_streaks_break_on_a_missed_board(spark):
+    minutes = ["19:04", "19:05", "19:06", "19:08", "19:09"]
+    rows = [(m, "games", "A", 100) for m in minutes if m != "19:06"] + \
+        [(m, "games", "B", 50) for m in minutes]
+    records = spark.createDataFrame(
+        [(dt.datetime.fromisoformat(f"2026-05-16 {m}:00"), c, n, h) for m, c, n, h in rows],
+        "batch_ts timestamp, cate string, name string, hot bigint")
+    got = sorted((r.name, r.start_batch.minute, r.end_batch.minute, r.boards, r.best_rnk)
+                 for r in boards.host_streaks(collapse.top_hosts(records)).collect())
+    # Board minutes 19:07 never existed, so 19:06 -> 19:08 is consecutive.
+    assert got == [("A", 4, 5, 2, 1), ("A", 8, 9, 2, 1), ("B", 4, 9, 5, 1)]

@@ -31,6 +31,7 @@ CASES = {
     "heat_leaderboard_replay": (published.heat_leaderboard_replay, heat.BOARD_ROWS_SQL),
     "board_gaps": (heat.board_gaps, heat.BOARD_GAPS_SQL),
     "host_rank_changes": (heat.host_rank_changes, heat.HOST_RANK_CHANGES_SQL),
+    "host_streaks": (heat.host_streaks, heat.HOST_STREAKS_SQL),
     "landing_delays": (heat.landing_delays, heat.LANDING_DELAYS_SQL),
     "crawler_quality": (heat.crawler_quality, heat.CRAWLER_QUALITY_SQL),
     "room_docs_normalized": (graph.room_docs_normalized, graph.ROOM_DOCS_NORMALIZED_SQL),

@@ -27,6 +27,8 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--since", default=None, help="skip files landed before this time")
         s.add_argument("--trigger", default="60 seconds", help="processing-time trigger")
         s.add_argument("--max-files-per-trigger", type=int, default=None)
+        s.add_argument("--root", default=None,
+                       help="URI prefix of the landed files; stored paths become relative to it")
     r = sub.add_parser("replay")
     r.add_argument("--landing", required=True)
     r.add_argument("--out", required=True)
@@ -50,7 +52,7 @@ def main(argv=None) -> None:
                  "ingest": heat_jobs.start_ingest}[args.job]
         query = start(spark, args.landing, args.out, args.checkpoint, since=args.since,
                       fmt=args.format, trigger={"processingTime": args.trigger},
-                      max_files_per_trigger=args.max_files_per_trigger)
+                      max_files_per_trigger=args.max_files_per_trigger, root=args.root)
         query.awaitTermination()
     elif args.job == "replay":
         from hotboard.plans import jobs

@@ -61,8 +61,8 @@ def main(argv=None) -> None:
         jobs.replay_landed(lines, args.out)
     else:
         from hotboard.plans import jobs
-        from hotboard.sources import read_room_docs
-        jobs.rank_influence(read_room_docs(spark, args.rooms, args.format), args.out,
+        from hotboard.sources import load_room_docs
+        jobs.rank_influence(load_room_docs(spark, args.rooms, args.format), args.out,
                             iterations=args.iterations, reset_prob=args.reset_prob)
 
 

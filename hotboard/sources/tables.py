@@ -38,14 +38,17 @@ def read_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.LANDING_FILES).parquet(_table_path(data_dir, "landing_files"))
 
 
-def read_room_docs(spark: SparkSession, path: str, fmt: str = "parquet",
+def read_room_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``room_docs``: one row per exported room document, from a data directory."""
+    return load_room_docs(spark, _table_path(data_dir, "room_docs"), "parquet")
+
+
+def load_room_docs(spark: SparkSession, path: str, fmt: str = "json",
                    **options: str) -> DataFrame:
-    """Room documents from ``path``.
+    """Room documents stored at ``path`` in ``fmt``.
 
-    ``path`` is either a data directory holding ``room_docs.parquet`` or the
-    location of the documents themselves in ``fmt`` (``parquet``, ``json`` for
-    JSON lines as exported from a document store, or any Spark file format).
+    ``json`` reads JSON lines as exported from a document store; ``parquet``
+    or any other Spark file format works too.  Fields beyond the declared
+    schema are ignored.
     """
-    location = _table_path(path, "room_docs") if fmt == "parquet" and not path.endswith(
-        ".parquet") else path
-    return spark.read.schema(schemas.ROOM_DOCS).options(**options).format(fmt).load(location)
+    return spark.read.schema(schemas.ROOM_DOCS).options(**options).format(fmt).load(path)

@@ -29,6 +29,8 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--max-files-per-trigger", type=int, default=None)
         s.add_argument("--root", default=None,
                        help="URI prefix of the landed files; stored paths become relative to it")
+        s.add_argument("--max-file-age", default=None,
+                       help="take files up to this much older than the newest seen (e.g. '30d')")
     r = sub.add_parser("replay")
     r.add_argument("--landing", required=True)
     r.add_argument("--out", required=True)
@@ -52,7 +54,8 @@ def main(argv=None) -> None:
                  "ingest": heat_jobs.start_ingest}[args.job]
         query = start(spark, args.landing, args.out, args.checkpoint, since=args.since,
                       fmt=args.format, trigger={"processingTime": args.trigger},
-                      max_files_per_trigger=args.max_files_per_trigger, root=args.root)
+                      max_files_per_trigger=args.max_files_per_trigger, root=args.root,
+                      max_file_age=args.max_file_age)
         query.awaitTermination()
     elif args.job == "replay":
         from hotboard.plans import jobs

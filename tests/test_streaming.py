@@ -101,7 +101,7 @@ def test_records_and_ingest_streams(spark, scratch_dir):
 def test_since_skips_older_files(spark, scratch_dir):
     glob = land(f"{scratch_dir}/in", FILES)
     run(heat_jobs.start_records, spark, glob, f"{scratch_dir}/rec", f"{scratch_dir}/c",
-        since="2026-05-16 19:05:00")
+        since="2026-05-16 19:05:00", max_file_age="30d")
     got = {r.file_id for r in heat_jobs.read_records(spark, f"{scratch_dir}/rec").collect()}
     assert got == {5, 6, 7}
 

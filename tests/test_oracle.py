@@ -79,3 +79,17 @@ def test_split_path_matches_reference_sql(spark, bucket_bits):
     assert got == duckdb_rows(folder, heat.HOST_REPEAT_COLLAPSE_SQL)
     top = rows_of(collapse.top_hosts(records, 10, bucket_bits, split_rows=0))
     assert top == duckdb_rows(folder, heat.TOP_HOSTS_SQL)
+
+
+def test_replay_since_skips_earlier_files(spark):
+    folder = data_dir("sf0.01")
+    since = "2026-05-16 20:00:00"
+    got = rows_of(published.heat_leaderboard_replay(spark, folder, since=since))
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW heat_lines AS SELECT * FROM read_parquet('{folder}/heat_lines.parquet')")
+    con.execute(f"CREATE VIEW landing_files AS SELECT * FROM read_parquet('{folder}/landing_files.parquet') "
+                f"WHERE modified_ts >= TIMESTAMPTZ '{since}+00'")
+    expect = sorted((norm(r) for r in con.execute(heat.BOARD_ROWS_SQL).fetchall()), key=sort_key)
+    assert got == expect
+    assert got and min(r[1] for r in got).hour >= 20

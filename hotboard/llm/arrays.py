@@ -128,3 +128,15 @@ def binaries(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.LargeBinaryArray.from_buffers(
         pa.large_binary(), len(at) - 1,
         [None, pa.py_buffer(at), pa.py_buffer(np.ascontiguousarray(values))]).cast(pa.binary())
+
+
+def distinct_words(data: np.ndarray, offsets: np.ndarray
+                   ) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """The different words of a batch, each word's number among them, each word's
+    hash, and for each text the index of its first word."""
+    hashes, first = word_hashes(data, offsets)
+    starts, ends, _ = words(data, offsets)
+    _, index, number = np.unique(hashes, return_index=True, return_inverse=True)
+    size = (ends - starts)[index]
+    column = binaries(data[ragged(starts[index], size)], np.append(0, np.cumsum(size)))
+    return column.cast(pa.string()).to_pylist(), number, hashes, first

@@ -238,29 +238,36 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return whole.unionByName(shared)
 
 
+def _cut(text: np.ndarray, spans: list[dict] | None) -> tuple[bytes, int, int]:
+    """What stays of a text's bytes, how many go and in how many runs."""
+    parts, reached, removed, runs = [], 0, 0, 0
+    for start, end in sorted((s["start"], s["end"]) for s in spans or []):
+        if start > reached or not runs:
+            parts.append(text[reached:start])
+            runs += 1
+            reached = start
+        removed += max(0, end - reached)
+        reached = max(reached, end)
+    return b"".join(p.tobytes() for p in [*parts, text[reached:]]), removed, runs
+
+
 def _kept(batches):
     for batch in batches:
         data, offsets = flat(batch.column("text"))
         out = []
-        for row, spans in enumerate(batch.column("spans").to_pylist()):
-            text, reached, parts, removed, runs = data[offsets[row]:offsets[row + 1]], 0, [], 0, 0
-            for start, end in sorted((s["start"], s["end"]) for s in spans or []):
-                if start > reached or not runs:
-                    parts.append(text[reached:start])
-                    runs += 1
-                    reached = start
-                removed += max(0, end - reached)
-                reached = max(reached, end)
-            parts.append(text[reached:])
-            kept = b"".join(p.tobytes() for p in parts)
-            out.append((len(text), removed, runs, hashlib.sha256(kept).hexdigest(), kept))
-        own = [batch.column(k) for k in batch.schema.names if k not in ("text", "spans")]
+        for start, end, spans in zip(offsets[:-1], offsets[1:], batch.column("spans").to_pylist(), strict=True):
+            kept, removed, runs = _cut(data[start:end], spans)
+            out.append((end - start, removed, runs, hashlib.sha256(kept).hexdigest(), kept))
         columns = list(zip(*out, strict=True)) or [()] * 5
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
         yield pa.RecordBatch.from_arrays(
-            [*own, *(pa.array(c, t) for c, t in zip(
-                columns, (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()), strict=True))],
-            [*(k for k in batch.schema.names if k not in ("text", "spans")),
-             "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+            [batch.column("id"), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))],
+            ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+
+
+def _spans_by_text(docs: DataFrame, length: int) -> DataFrame:
+    return (repeated_spans(docs, length).groupBy("key")
+            .agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 
 
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", length: int = LENGTH) -> DataFrame:
@@ -271,11 +278,29 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", length: int = LE
     Of repeated rows with ``length`` bytes or more nothing stays, as each
     repeats the other.  Other columns are ignored.
     """
-    spans = (repeated_spans(docs, length).groupBy("key")
-             .agg(F.collect_set(F.struct("start", "end")).alias("spans")))
     kind = docs.schema[id_column].dataType.simpleString()
     return (docs.select(text_key().alias("key"), F.col(id_column).alias("id"), "text")
-            .join(spans, "key", "left").select("id", "text", "spans")
+            .join(_spans_by_text(docs, length), "key", "left").select("id", "text", "spans")
             .mapInArrow(_kept, f"id {kind}, n_bytes long, n_removed long, n_spans long, "
                                "kept_sha256 string, kept binary")
             .withColumnRenamed("id", id_column))
+
+
+def trimmed(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``docs`` with repeated passages cut out of ``text``; all rows and columns stay.
+
+    Bytes of characters that a cut splits go with it.  Null texts stay null.
+    """
+    def run(batches):
+        for batch in batches:
+            place = batch.schema.get_field_index("text")
+            column, spans = batch.column(place), batch.column("__spans").to_pylist()
+            texts = column.to_pylist()
+            for row, own in enumerate(spans):
+                if own and texts[row]:
+                    kept = _cut(np.frombuffer(texts[row].encode(), np.uint8), own)[0]
+                    texts[row] = kept.decode(errors="ignore")
+            yield batch.set_column(place, "text", pa.array(texts, pa.string())).select(docs.columns)
+    spans = _spans_by_text(docs, length).select(F.col("key").alias("__key"), F.col("spans").alias("__spans"))
+    return (docs.join(spans, text_key() == F.col("__key"), "left").drop("__key")
+            .mapInArrow(run, docs.schema))

@@ -291,6 +291,8 @@ def trimmed(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     Bytes of characters that a cut splits go with it.  Null texts stay null.
     """
+    columns = docs.columns
+
     def run(batches):
         for batch in batches:
             place = batch.schema.get_field_index("text")
@@ -300,7 +302,7 @@ def trimmed(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 if own and texts[row]:
                     kept = _cut(np.frombuffer(texts[row].encode(), np.uint8), own)[0]
                     texts[row] = kept.decode(errors="ignore")
-            yield batch.set_column(place, "text", pa.array(texts, pa.string())).select(docs.columns)
+            yield batch.set_column(place, "text", pa.array(texts, pa.string())).select(columns)
     spans = _spans_by_text(docs, length).select(F.col("key").alias("__key"), F.col("spans").alias("__spans"))
     return (docs.join(spans, text_key() == F.col("__key"), "left").drop("__key")
             .mapInArrow(run, docs.schema))

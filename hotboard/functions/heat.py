@@ -7,19 +7,14 @@ a number, or a string that is one once its thousands commas are removed.
 
 The work is done by Spark's JSON-to-variant parser.  That parser stops after
 the first complete value and ignores what follows, so the line is parsed as
-the first element of a two-element array whose second element is a sentinel
-string: trailing text after the object then either breaks the array or
-displaces the sentinel, and the line is rejected.
+the first element of a two-element array whose second element is a hash of the
+line: trailing text after the object then either breaks the array or displaces
+the hash, and the line is rejected.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# JSON text of the sentinel element: a string holding one NUL character, which
-# a raw line can only produce by spelling out this escape sequence itself.
-_SENTINEL_JSON = '"\\u0000"'
-_SENTINEL_VALUE = "\u0000"
-
 # Variant types that count as a number for ``cate``.
 _NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
@@ -29,6 +24,9 @@ _HOT_DECIMAL = "decimal(38,18)"
 
 PARSED = "_parsed"
 
+# The number after the key "cate" in a line.
+_CATE_NUMBER = r'"cate"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+
 
 def parsed_line(value: Column) -> Column:
     """Generator column yielding one row with the parsed line as ``_parsed``.
@@ -38,23 +36,28 @@ def parsed_line(value: Column) -> Column:
     parse in one place: as a plain column, Catalyst would inline it into each
     field and into the filter that follows, parsing every line many times.
     """
-    wrapped = F.try_parse_json(
-        F.concat(F.lit("["), value, F.lit("\n," + _SENTINEL_JSON + "]")))
-    return F.inline(F.array(F.struct(wrapped.alias(PARSED))))
+    mark = F.md5(value.cast("binary"))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit('\n,"'), mark, F.lit('"]')))
+    return F.inline(F.array(F.struct(F.struct(
+        wrapped.alias("json"), mark.alias("mark"),
+        F.regexp_extract(value, _CATE_NUMBER, 1).alias("cate_number")).alias(PARSED))))
 
 
 def heat_fields(parsed: Column) -> tuple[Column, Column, Column, Column]:
     """``(accepted, cate, name, hot)`` from a column made by :func:`parsed_line`."""
-    single = (F.try_variant_get(parsed, "$[1]", "string") == F.lit(_SENTINEL_VALUE)) & \
-        F.try_variant_get(parsed, "$[2]", "variant").isNull()
+    json, written = parsed["json"], parsed["cate_number"]
+    single = (F.try_variant_get(json, "$[1]", "string") == parsed["mark"]) & \
+        F.try_variant_get(json, "$[2]", "variant").isNull()
 
-    cate_type = F.schema_of_variant(F.try_variant_get(parsed, "$[0].cate", "variant"))
+    cate_type = F.schema_of_variant(F.try_variant_get(json, "$[0].cate", "variant"))
     cate_is_text_or_number = (cate_type == F.lit("STRING")) | \
         cate_type.isin(*_NUMERIC_TYPES) | cate_type.startswith("DECIMAL")
-    cate = F.try_variant_get(parsed, "$[0].cate", "string")
-    name = F.try_variant_get(parsed, "$[0].name", "string")
+    # A number keeps the form in which the line has it (12.0, 1e2).
+    cate = F.when((cate_type != "STRING") & (written != ""), written) \
+        .otherwise(F.try_variant_get(json, "$[0].cate", "string"))
+    name = F.try_variant_get(json, "$[0].name", "string")
     hot = _truncate_to_long(
-        F.regexp_replace(F.try_variant_get(parsed, "$[0].hot", "string"), ",", ""))
+        F.regexp_replace(F.try_variant_get(json, "$[0].hot", "string"), ",", ""))
 
     accepted = F.coalesce(
         single & cate_is_text_or_number & (cate != F.lit("")) & hot.isNotNull(),
@@ -63,5 +66,12 @@ def heat_fields(parsed: Column) -> tuple[Column, Column, Column, Column]:
 
 
 def _truncate_to_long(text: Column) -> Column:
-    """Number text to bigint, truncated toward zero; null when not a number."""
-    return text.try_cast(_HOT_DECIMAL).try_cast("bigint")
+    """Number text to bigint, truncated toward zero; null when not a number.
+
+    Plain numbers lose the digits after the point as text, since a cast to a
+    decimal rounds; the others are written with an exponent.
+    """
+    number = text.try_cast(_HOT_DECIMAL)
+    whole = F.regexp_extract(text, r"^\s*([+-]?[0-9]+)\.[0-9]*\s*$", 1)
+    return F.when(number.isNull() | (whole == ""), number.try_cast("bigint")) \
+        .otherwise(whole.try_cast("bigint"))

@@ -27,19 +27,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once, for plans that read it more than once.
+    """Compute ``df`` once and keep it as a reliable checkpoint.
 
-    With a checkpoint folder the rows are written there (a reliable
-    checkpoint, which keeps ``df``'s partitioning); they are persisted for the
-    duration of the write so the checkpoint does not compute them twice.
-    Without one the rows stay persisted as by :func:`reuse`.
+    The rows lie in the session's checkpoint folder, or else in one beside its
+    warehouse tables, and keep ``df``'s partitioning.  Nothing stays persisted.
     """
-    if not checkpoint_dir(df.sparkSession):
-        return reuse(df)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = kept.checkpoint(eager=True)
-    kept.unpersist()
-    return out
+    spark = df.sparkSession
+    if not checkpoint_dir(spark):
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/checkpoints")
+    return df.checkpoint(eager=True)
 
 
 _held = threading.local()
@@ -47,21 +44,24 @@ _held = threading.local()
 
 def _held_list() -> list:
     if not hasattr(_held, "frames"):
-        _held.frames = []
+        _held.frames, _held.blocks = [], 0
     return _held.frames
 
 
 def reuse(df: DataFrame) -> DataFrame:
-    """Persist ``df`` (memory, then disk) and compute it once, for a plan that
-    reads it several times within one job.
+    """Compute ``df`` once, for a plan that reads it several times.
 
-    The lineage stays short, so Spark recomputes any lost block from it; use
-    :func:`cut_lineage` where the lineage itself grows.  The frame stays
-    persisted until the enclosing :func:`released` block ends.
+    Inside a :func:`released` block the rows are persisted until the block
+    ends.  Outside of one, the result may outlive the call and the tables it
+    was read from may change, so the rows go to a checkpoint instead: a cache
+    left behind would answer later queries with the old rows.
     """
+    held = _held_list()
+    if not _held.blocks:
+        return cut_lineage(df)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
-    _held_list().append(kept)
+    held.append(kept)
     return kept
 
 
@@ -74,9 +74,11 @@ def released():
     """
     frames = _held_list()
     mark = len(frames)
+    _held.blocks += 1
     try:
         yield
     finally:
+        _held.blocks -= 1
         for df in frames[mark:]:
             df.unpersist()
         del frames[mark:]

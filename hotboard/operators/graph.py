@@ -15,7 +15,8 @@ def normalize_rooms(docs: DataFrame) -> DataFrame:
     """``(doc_seq, rid, anchorFriends)`` with unsigned ids and a clean list.
 
     A missing list becomes empty; entries without a rid are removed; name,
-    avatar and isMutual are kept as they are.
+    avatar and isMutual are kept as they are.  An export without sequence
+    numbers is ordered by room id.
     """
     friends = F.transform(
         F.filter(F.coalesce(F.col("anchorFriends"), F.array()), lambda e: e["rid"].isNotNull()),
@@ -23,7 +24,8 @@ def normalize_rooms(docs: DataFrame) -> DataFrame:
             unsigned32(e["rid"]).alias("rid"), e["name"].alias("name"),
             e["avatar"].alias("avatar"), e["isMutual"].alias("isMutual")))
     return docs.where(F.col("rid").isNotNull()).select(
-        "doc_seq", unsigned32(F.col("rid")).alias("rid"), friends.alias("anchorFriends"))
+        F.coalesce("doc_seq", unsigned32(F.col("rid"))).alias("doc_seq"),
+        unsigned32(F.col("rid")).alias("rid"), friends.alias("anchorFriends"))
 
 
 def friend_edges(rooms: DataFrame) -> DataFrame:
@@ -35,13 +37,13 @@ def friend_edges(rooms: DataFrame) -> DataFrame:
 
 
 def first_seen_names(edges: DataFrame) -> DataFrame:
-    """``(id, name)``: each listed id named by its earliest entry (doc_seq, pos).
+    """``(id, name)``: each listed id named by its earliest entry (doc_seq, pos, then name).
 
     A null first name stays null.  ``min_by`` combines partially on the map
     side, so a famous id listed by millions of rooms is no hot spot.
     """
     return edges.groupBy(F.col("dst").alias("id")).agg(
-        F.min_by("name", F.struct("doc_seq", "pos")).alias("name"))
+        F.min_by("name", F.struct("doc_seq", "pos", "name")).alias("name"))
 
 
 def graph_counts(rooms: DataFrame) -> DataFrame:
@@ -84,7 +86,7 @@ def friend_name_conflicts(edges: DataFrame) -> DataFrame:
     """
     return edges.groupBy(F.col("dst").alias("id")).agg(
         F.sort_array(F.collect_set("name")).alias("names"),
-        F.min_by("name", F.struct("doc_seq", "pos")).alias("first_name"),
+        F.min_by("name", F.struct("doc_seq", "pos", "name")).alias("first_name"),
     ).where(F.size("names") >= 2).select("id", "names", "first_name")
 
 

@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 
 from hotboard.functions import batch_end, minute_label
 from hotboard.functions.heat import PARSED, heat_fields, parsed_line
-from hotboard.functions.time import DEFAULT_INTERVAL
+from hotboard.functions.time import DEFAULT_INTERVAL, instant
 
 
 def parse_heat(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``accepted, cate, name, hot`` parsed from ``value_col``.
 
     Every input row stays; ``accepted`` tells records from rejects.  Each line
-    is parsed once, in a narrow stage right after the scan.
+    is parsed once, in a narrow stage right after the scan.  A key that occurs
+    twice in a line is no fault; Spark's parser needs to be told so for the session.
     """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     accepted, cate, name, hot = heat_fields(F.col(PARSED))
     return lines.select(*lines.columns, parsed_line(F.col(value_col))).select(
         *lines.columns, accepted.alias("accepted"), cate.alias("cate"),
@@ -66,7 +68,7 @@ def since_filter(files: DataFrame, since=None, ts_col: str = "modified_ts") -> D
     """Files that landed at or after ``since`` (all files when ``since`` is None)."""
     if since is None:
         return files
-    return files.where(F.col(ts_col) >= F.lit(since).cast("timestamp"))
+    return files.where(F.col(ts_col) >= instant(since))
 
 
 def batch_labels(files: DataFrame, interval: str = DEFAULT_INTERVAL) -> DataFrame:
@@ -180,8 +182,8 @@ def file_origin(files: DataFrame) -> DataFrame:
     """Listing plus ``written_ts`` (minute in the path), ``crawler`` and ``retry``."""
     day = F.regexp_extract("path", _PATH_MINUTE, 1)
     hhmm = F.regexp_extract("path", _PATH_MINUTE, 2)
-    written = F.when(day != "", F.try_to_timestamp(F.concat_ws(" ", day, hhmm),
-                                                   F.lit("yyyy-MM-dd HHmm")))
+    written = F.when(day != "", F.try_to_timestamp(F.concat(day, F.lit(" "), hhmm, F.lit("Z")),
+                                                   F.lit("yyyy-MM-dd HHmmX")))
     crawler = F.regexp_extract("path", _PATH_CRAWLER, 1)
     return files.select(
         "*", written.alias("written_ts"),
@@ -197,8 +199,7 @@ def landing_delays(files: DataFrame, late_after_minutes: int = 2,
     it is late from ``late_after_minutes`` on.  Re-deliveries count like other
     files.  Files whose path carries no minute have no delay.
     """
-    delay = (F.unix_timestamp(F.date_trunc("minute", "modified_ts"))
-             - F.unix_timestamp("written_ts")) / 60
+    delay = F.floor(F.unix_seconds("modified_ts") / 60) - F.floor(F.unix_seconds("written_ts") / 60)
     return file_origin(files).select(
         batch_end(F.col("modified_ts"), interval).alias("batch_ts"), "retry",
         delay.cast("bigint").alias("delay")) \

@@ -13,9 +13,8 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "pos")
     locally (``monotonically_increasing_id`` counts within a partition) and a
     table with one row per partition supplies the offsets.  That table is as
     small as the partition count, which bounds the broadcast.  The sorted rows
-    are persisted once so both uses read the same rows; a lost block is
-    recomputed from the same sort output (``order`` must be a total order,
-    e.g. end with a unique column), so its numbering does not change.
+    are kept once so both uses read the same rows (``order`` must be a total
+    order, e.g. end with a unique column).  Positions are bigint.
     """
     tagged = reuse(df.orderBy(*order).select(
         "*", F.spark_partition_id().alias("_pid"),
@@ -26,7 +25,7 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "pos")
             F.lit(0)).alias("_off"))
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
     return tagged.join(F.broadcast(offsets), "_pid").select(
-        *df.columns, (F.col("_off") + local + 1).cast("int").alias(name))
+        *df.columns, (F.col("_off") + local + 1).alias(name))
 
 
 def top_k(df: DataFrame, order: list[Column], k: int, name: str = "rnk") -> DataFrame:

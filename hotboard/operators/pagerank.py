@@ -10,7 +10,7 @@ Parallel edges count separately in the sum and in out(u); rank reaching a
 vertex without out-edges is lost, and the final rescale makes ranks sum to N.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hotboard.lineage import cut_lineage, reuse
@@ -19,10 +19,16 @@ DEFAULT_ITERATIONS = 3
 DEFAULT_RESET_PROB = 0.001
 
 
+def exact_sum(values: Column) -> Column:
+    """A sum that doesn't depend on the order of its rows, so that ranks are the
+    same for any partitioning: it adds decimals with 20 places."""
+    return F.sum(values.cast("decimal(38,20)")).cast("double")
+
+
 def edge_weights(edges: DataFrame) -> DataFrame:
     """``(src, dst, w)``: parallel edges merged, ``w = count / out(src)``."""
     pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("c"))
-    out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
+    out = pairs.groupBy("src").agg(F.sum("c").alias("out"))
     return pairs.join(out, "src").select("src", "dst", (F.col("c") / F.col("out")).alias("w"))
 
 
@@ -35,7 +41,7 @@ def pagerank_step(ids: DataFrame, weights: DataFrame, ranks: DataFrame,
     """
     contrib = weights.join(ranks.withColumnRenamed("id", "src"), "src") \
         .groupBy(F.col("dst").alias("id")) \
-        .agg(F.sum(F.col("rank") * F.col("w")).alias("s"))
+        .agg(exact_sum(F.col("rank") * F.col("w")).alias("s"))
     return ids.join(contrib, "id", "left").select(
         "id", (F.lit(reset_prob) + F.lit(1.0 - reset_prob) * F.coalesce(F.col("s"), F.lit(0.0)))
         .alias("rank"))
@@ -46,12 +52,12 @@ def pagerank(vertices: DataFrame, edges: DataFrame, iterations: int = DEFAULT_IT
     """``(id, rank)`` for every vertex.
 
     The vertex ids (hash-partitioned by id) and the weighted edges
-    (hash-partitioned by source) are persisted and computed once.  Each iteration then
+    (hash-partitioned by source) are computed once and kept.  Each iteration then
     joins co-partitioned ranks and edges without moving the edges, and
     shuffles only the partial sums of contributions per destination (combined
     on the map side, so a famous destination is no hot spot).  The ranks are
     checkpointed every ``checkpoint_interval`` iterations, which bounds the
-    lineage, and persisted after the last, so the final rescale (a scalar
+    lineage, and kept after the last, so the final rescale (a scalar
     subquery for N / sum) reads them instead of recomputing them.
     """
     # Both are hashed into spark.sql.shuffle.partitions partitions, the count
@@ -67,5 +73,5 @@ def pagerank(vertices: DataFrame, edges: DataFrame, iterations: int = DEFAULT_IT
             ranks = cut_lineage(ranks)
         elif i + 1 == iterations:
             ranks = reuse(ranks)
-    scale = ranks.agg((F.count(F.lit(1)) / F.sum("rank")).alias("scale")).scalar()
+    scale = ranks.agg((F.count(F.lit(1)) / exact_sum(F.col("rank"))).alias("scale")).scalar()
     return ranks.select("id", (F.col("rank") * scale).alias("rank"))

@@ -71,7 +71,8 @@ def rank_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """All vertices by rank ascending (rounded to 6 places), then id."""
     rk, _ = ranks(spark, data_dir)
     return ordering.with_global_position(
-        rk, [F.round("rank", 6).asc(), F.col("id").asc()], "pos").select("pos", "id", "rank")
+        rk, [F.round("rank", 6).asc(), F.col("id").asc()], "pos") \
+        .select(F.col("pos").cast("int"), "id", "rank")
 
 
 def top_influencers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

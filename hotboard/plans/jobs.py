@@ -80,7 +80,7 @@ def influence_report(docs: DataFrame, iterations: int = pagerank.DEFAULT_ITERATI
     labelled = graph.rank_labels(ranks, names)
     report = ordering.with_global_position(
         labelled, [F.round("rank", 6).asc(), F.col("id").asc()], "pos") \
-        .select("pos", "id", "rank", "name")
+        .select(F.col("pos").cast("int"), "id", "rank", "name")
     return report, graph.graph_counts(rooms)
 
 

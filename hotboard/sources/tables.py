@@ -13,24 +13,9 @@ def _table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    Parsing a line costs far more than moving it, so a table stored as a few
-    large row groups is hashed on its unique ``key`` over all cores first
-    (hashing needs no sort, unlike a deterministic round-robin).  A large
-    table already scans in many splits and is left as it is: no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
-    return df
-
-
 def read_heat_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """``heat_lines``: one row per landed line (line_id, file_id, line_no, value)."""
-    return spread(spark.read.schema(schemas.HEAT_LINES).parquet(
-        _table_path(data_dir, "heat_lines")), "line_id")
+    return spark.read.schema(schemas.HEAT_LINES).parquet(_table_path(data_dir, "heat_lines"))
 
 
 def read_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:

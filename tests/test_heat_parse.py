@@ -22,6 +22,12 @@ ACCEPTED = [
     ('{"cate":"tv/film","name":"x","hot":2147483647,"title":"' + "t" * 5000 + '"}',
      ("tv/film", "x", 2147483647)),
     ('{"cate":"007","name":"x","hot":1,"extra":[1,{"a":null}]}', ("007", "x", 1)),
+    ('{"cate":12.0,"name":"x","hot":1}', ("12.0", "x", 1)),
+    ('{"cate": 12.50,"name":"x","hot":1}', ("12.50", "x", 1)),
+    ('{"cate":1e2,"name":"x","hot":1e2}', ("1e2", "x", 100)),
+    ('{"cate":"a","name":"x","hot":1,"title":"t","title":"u"}', ("a", "x", 1)),
+    ('{"cate":"a","name":"x","hot":0.99999999999999999999}', ("a", "x", 0)),
+    ('{"cate":"a","name":"x","hot":"0.99999999999999999999"}', ("a", "x", 0)),
 ]
 
 REJECTED = [
@@ -38,6 +44,7 @@ REJECTED = [
     '{"cate":"a","name":"x","hot":1}}',
     '{"cate":"a","name":"x","hot":1} trailing',
     '{"cate":"a","name":"x","hot":1}]',
+    '{"cate":"a","hot":1},"\\u0000"]junk',
     '{"cate":"a","name":"x","hot":1},{"cate":"b","hot":2}',
     '{"cate":"a","name":"x","hot":1',
     '{oops',

@@ -12,6 +12,11 @@ def test_released_frees_only_what_its_block_persisted(spark):
     assert not outer.is_cached
 
 
+def test_outside_a_block_nothing_stays_persisted(spark):
+    kept = reuse(spark.range(10))
+    assert kept.count() == 10 and not kept.is_cached
+
+
 def test_cut_lineage_checkpoints_into_the_session_folder(spark):
     assert checkpoint_dir(spark)
     df = cut_lineage(spark.range(5).repartition(2))

@@ -75,9 +75,9 @@ def test_split_path_matches_reference_sql(spark, bucket_bits):
     from hotboard.operators import collapse
     folder = data_dir("sf0.01")
     records = heat.batched_records(spark, folder)
-    got = rows_of(collapse.collapse_repeats(records, bucket_bits, split_rows=0))
+    got = rows_of(collapse.collapse_repeats(records, bucket_bits))
     assert got == duckdb_rows(folder, heat.HOST_REPEAT_COLLAPSE_SQL)
-    top = rows_of(collapse.top_hosts(records, 10, bucket_bits, split_rows=0))
+    top = rows_of(collapse.top_hosts(records, 10, bucket_bits))
     assert top == duckdb_rows(folder, heat.TOP_HOSTS_SQL)
 
 

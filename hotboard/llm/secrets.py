@@ -26,6 +26,7 @@ KINDS = ("assign", "access", "hex", "random")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 LETTERS = string.ascii_letters + string.digits + "+/_=-"
 SAMPLE = 2000  # documents from which the models learn
+SMOOTHING = 5  # weight of single characters against pairs
 MARGIN = 0.5  # log-likelihood ratio per character, in nats
 
 Span = tuple[int, int, int]  # start, number of the kind, end
@@ -55,9 +56,13 @@ class MarkovRatio:
         return codes[:-1], codes[1:]
 
     def _logs(self, strings: Iterable[str]) -> np.ndarray:
-        counts = np.ones((len(LETTERS) + 1,) * 2)
+        """Log-probabilities of a character after another one.  Pairs that are rare in the
+        samples lean on how frequent the second character is."""
+        counts = np.zeros((len(LETTERS) + 1,) * 2)
         for text in strings:
             np.add.at(counts, self._pairs(text), 1)
+        single = counts.sum(0) + 1
+        counts += SMOOTHING * single / single.sum()
         return np.log(counts / counts.sum(1, keepdims=True))
 
     def score(self, text: str) -> float:

@@ -5,6 +5,8 @@
 * ``rank_influence``: build the friend graph, rank it and store the report.
 """
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from hotboard import sinks
 from hotboard.lineage import new_run_dir, released, reuse
 from hotboard.operators import boards, collapse, graph, ordering, pagerank
 from hotboard.operators import heat as ops
+from hotboard.sinks import boards as boards_sink
 
 
 def board_rows_from_docs(category_docs: DataFrame, host_docs: DataFrame) -> DataFrame:
@@ -29,30 +32,37 @@ def board_rows_from_docs(category_docs: DataFrame, host_docs: DataFrame) -> Data
     return cats.unionByName(hosts)
 
 
-def publish_boards(records: DataFrame, out_dir: str, k: int = 10, epoch: int = 0) -> None:
-    """Rank batched records and store both boards' documents under ``out_dir``.
+def publish_boards(records: DataFrame, minutes: DataFrame, out_dir: str, k: int = 10) -> None:
+    """Rank batched records and publish both boards of the given minutes in ``out_dir``.
 
-    ``records`` needs ``batch_ts, cate, name, hot``.  The documents are stored
-    as version ``epoch``, replacing that version's folders; readers see each
-    batch's latest version.
+    ``records`` needs ``batch_ts, cate, name, hot``.  What the store held for a
+    ``batch_ts`` of ``minutes`` is replaced, also where nothing takes its place;
+    other minutes stay as they are.
     """
+    version = time.time_ns() // 1000
     with released():
         top_cats = ops.top_categories(ops.category_totals(records), k)
         sinks.write_category_docs(boards.category_docs(top_cats), f"{out_dir}/category_docs",
-                                  epoch)
+                                  version)
         sinks.write_host_docs(boards.host_docs(collapse.top_hosts(records, k)),
-                              f"{out_dir}/host_docs", epoch)
+                              f"{out_dir}/host_docs", version)
+        boards_sink.record_minutes(minutes, f"{out_dir}/minutes", version)
 
 
 def read_boards(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Stored documents of both boards as flat rows."""
-    return board_rows_from_docs(sinks.read_category_docs(spark, f"{out_dir}/category_docs"),
-                                sinks.read_host_docs(spark, f"{out_dir}/host_docs"))
+    """Published documents of both boards as flat rows; none as long as nothing is published."""
+    current = boards_sink.current_versions(spark, f"{out_dir}/minutes")
+    return board_rows_from_docs(
+        sinks.read_category_docs(spark, f"{out_dir}/category_docs", current),
+        sinks.read_host_docs(spark, f"{out_dir}/host_docs", current))
 
 
 def replay_leaderboards(lines: DataFrame, files: DataFrame, out_dir: str,
                         since=None, k: int = 10) -> DataFrame:
-    """Recompute and store both boards for every batch; return the stored rows.
+    """Recompute and publish both boards of every batch that has files; return the stored rows.
+
+    With ``since``, only files that landed from then on are read, and earlier
+    minutes of the store stay as they are.  ``out_dir`` may hold a live job's boards.
 
     Lines are parsed and batched once and the records persisted, so both
     boards read them without a second scan and parse.
@@ -61,7 +71,7 @@ def replay_leaderboards(lines: DataFrame, files: DataFrame, out_dir: str,
     with released():
         records = reuse(ops.assign_batches(ops.heat_records(lines), files)
                         .select("batch_ts", "cate", "name", "hot"))
-        publish_boards(records, out_dir, k)
+        publish_boards(records, ops.file_batches(files), out_dir, k)
     return read_boards(lines.sparkSession, out_dir)
 
 
@@ -108,5 +118,5 @@ def replay_landed(lines: DataFrame, out_dir: str, k: int = 10,
     with released():
         records = reuse(ops.heat_records(lines, keep=("modified_ts",)).select(
             batch_end(F.col("modified_ts"), interval).alias("batch_ts"), "cate", "name", "hot"))
-        publish_boards(records, out_dir, k)
+        publish_boards(records, records, out_dir, k)
     return read_boards(lines.sparkSession, out_dir)

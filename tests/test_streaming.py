@@ -113,3 +113,61 @@ def test_replay_from_landed_files_equals_replay_from_tables(spark, scratch_dir):
                                             f"{scratch_dir}/a"))
     lines, files = tables(spark)
     assert landed == sorted_rows(jobs.replay_leaderboards(lines, files, f"{scratch_dir}/b"))
+
+
+def test_replay_replaces_exactly_its_minutes(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    out = f"{scratch_dir}/live"
+    assert heat_jobs.read_board_rows(spark, out).count() == 0  # before the first board
+    run(heat_jobs.start_leaderboards, spark, land(f"{scratch_dir}/in", FILES), out, f"{scratch_dir}/c")
+    live = sorted_rows(heat_jobs.read_board_rows(spark, out))
+    lines, files = tables(spark)
+    # a category that vanishes after a fix, and a replay that begins in between
+    fixed = lines.where(~F.col("value").contains("tv/film") & (F.col("file_id") != 7))
+    again = sorted_rows(jobs.replay_leaderboards(fixed, files, f"{out}/boards", since="2026-05-16 19:05:00"))
+    early = dt.datetime(2026, 5, 16, 19, 4)
+    assert [r for r in again if r[1] == early] == [r for r in live if r[1] == early]
+    assert {r[1] for r in again} == {early, dt.datetime(2026, 5, 16, 19, 6)}
+    assert [r for r in again if r[0] == "host" and r[1] != early] == [
+        r for r in live if r[0] == "host" and r[1] == dt.datetime(2026, 5, 16, 19, 6) and r[3] != "tv/film"]
+    assert "tv/film" not in {r[3] for r in again}
+    # the live job goes on after the replay
+    late = (8, "2026-05-16 19:20:30", ['{"cate":"007","name":"R","hot":4}'])
+    FILES.append(late)
+    try:
+        run(heat_jobs.start_leaderboards, spark, land(f"{scratch_dir}/in", [late]), out, f"{scratch_dir}/c")
+    finally:
+        FILES.remove(late)
+    hosts = [r[5] for r in sorted_rows(heat_jobs.read_board_rows(spark, out)) if r[0] == "host" and r[3] == "007"]
+    assert sorted(hosts) == ["Q", "R"]
+
+
+def test_files_count_however_late_they_land(spark, scratch_dir):
+    old = (9, "2026-05-01 10:00:00", ['{"cate":"old","name":"O","hot":4}'])  # 15 days before the others
+    glob = land(f"{scratch_dir}/in", FILES)
+    run(heat_jobs.start_records, spark, glob, f"{scratch_dir}/rec", f"{scratch_dir}/c")
+    FILES.append(old)
+    try:
+        land(f"{scratch_dir}/in", [old])
+    finally:
+        FILES.remove(old)
+    run(heat_jobs.start_records, spark, glob, f"{scratch_dir}/rec", f"{scratch_dir}/c")
+    assert 9 in {r.file_id for r in heat_jobs.read_records(spark, f"{scratch_dir}/rec").collect()}
+
+
+def test_queries_see_changed_tables_and_leave_no_cache(spark, scratch_dir):
+    from hotboard.plans import graph, heat
+
+    for copies, folder in ((1, "a"), (2, "b")):
+        lines, files = tables(spark)
+        for _ in range(copies - 1):
+            lines = lines.where("file_id < 5")
+        for name, table in (("heat_lines", lines), ("landing_files", files)):
+            table.write.mode("overwrite").parquet(f"{scratch_dir}/t/{name}.parquet")
+        spark.createDataFrame([(k, str(k), k, None, []) for k in range(copies)], schemas.ROOM_DOCS) \
+            .write.mode("overwrite").parquet(f"{scratch_dir}/t/room_docs.parquet")
+        minutes = {r.batch_ts for r in heat.top_hosts(spark, f"{scratch_dir}/t").collect()}
+        assert len(minutes) == (3 if copies == 1 else 1)
+        assert graph.rank_order(spark, f"{scratch_dir}/t").count() == copies
+    assert not spark.sparkContext._jsc.getPersistentRDDs()

@@ -13,6 +13,8 @@ import argparse
 
 from pyspark.sql import SparkSession
 
+from hotboard.sources.landing import ANY_AGE
+
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="hotboard", description=__doc__,
@@ -23,18 +25,19 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--landing", required=True, help="landing folder or glob of files")
         s.add_argument("--out", required=True, help="output folder")
         s.add_argument("--checkpoint", required=True, help="streaming checkpoint folder")
-        s.add_argument("--format", default="json", help="format of landed files")
+        s.add_argument("--format", default="text",
+                       help="text: the crawler's JSON lines; json, parquet: lines stored as rows")
         s.add_argument("--since", default=None, help="skip files landed before this time")
         s.add_argument("--trigger", default="60 seconds", help="processing-time trigger")
         s.add_argument("--max-files-per-trigger", type=int, default=None)
         s.add_argument("--root", default=None,
                        help="URI prefix of the landed files; stored paths become relative to it")
-        s.add_argument("--max-file-age", default=None,
+        s.add_argument("--max-file-age", default=ANY_AGE,
                        help="take files up to this much older than the newest seen (e.g. '30d')")
     r = sub.add_parser("replay")
     r.add_argument("--landing", required=True)
     r.add_argument("--out", required=True)
-    r.add_argument("--format", default="json")
+    r.add_argument("--format", default="text")
     r.add_argument("--since", default=None)
     i = sub.add_parser("influence")
     i.add_argument("--rooms", required=True, help="room documents")

@@ -10,6 +10,9 @@ HEAT_LINES = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
+# A line of one of the crawler's own files.
+TEXT_LINES = T.StructType([T.StructField("value", T.StringType())])
+
 # One row per file in the landing directory.
 LANDING_FILES = T.StructType([
     T.StructField("file_id", T.LongType()),

@@ -1,21 +1,46 @@
 """The command-line jobs, run in-process against small files written here."""
 
+import datetime as dt
 import json
 import os
 
 from hotboard.__main__ import main
-from test_streaming import FILES, land
+from test_streaming import FILES, land, sorted_rows
 
 
 def test_replay_job_writes_both_boards(spark, scratch_dir):
     glob = land(f"{scratch_dir}/in", FILES)
-    main(["replay", "--landing", glob, "--out", f"{scratch_dir}/out"])
+    main(["replay", "--landing", glob, "--out", f"{scratch_dir}/out", "--format", "json"])
     from hotboard.plans import jobs
     rows = jobs.read_boards(spark, f"{scratch_dir}/out").collect()
     assert {r.board for r in rows} == {"category", "host"}
     assert any(r.cate == "tv/film" and r.hot == 1000 for r in rows)
 
 
+def test_jobs_read_the_crawlers_own_files(spark, scratch_dir):
+    from hotboard.plans import jobs
+    from hotboard.streaming import heat_jobs
+
+    # Made-up deliveries: plain JSON lines, with one line of junk.
+    wrapped = land(f"{scratch_dir}/in", FILES)
+    os.makedirs(f"{scratch_dir}/plain")
+    for file_id, ts, lines in FILES:
+        path = f"{scratch_dir}/plain/{file_id}.json"
+        with open(path, "w") as out:
+            out.writelines(f"{line}\n" for line in lines)
+        stamp = dt.datetime.fromisoformat(ts).replace(tzinfo=dt.timezone.utc).timestamp()
+        os.utime(path, (stamp, stamp))
+    main(["replay", "--landing", wrapped, "--out", f"{scratch_dir}/a", "--format", "json"])
+    main(["replay", "--landing", f"{scratch_dir}/plain", "--out", f"{scratch_dir}/b"])
+    expected = sorted_rows(jobs.read_boards(spark, f"{scratch_dir}/a"))
+    assert expected and sorted_rows(jobs.read_boards(spark, f"{scratch_dir}/b")) == expected
+    heat_jobs.start_leaderboards(spark, f"{scratch_dir}/plain", f"{scratch_dir}/live", f"{scratch_dir}/c",
+                                 fmt="text", trigger={"availableNow": True}).awaitTermination()
+    assert sorted_rows(heat_jobs.read_board_rows(spark, f"{scratch_dir}/live")) == expected
+    rejects = heat_jobs.read_quarantine(spark, f"{scratch_dir}/live").collect()
+    assert sorted((r.file_id, r.value) for r in rejects) == [(2, "<html>busy</html>"), (7, "")]
+
+
 def test_influence_job_reads_json_documents(spark, scratch_dir):
     # Made-up room export: three rooms listing each other.
     docs = [

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .shared import sampled
+
 NAMES = ("password", "passwd", "secret", "token", "api")
 ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
@@ -87,8 +89,7 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> MarkovRatio:
 
     Without examples of either kind the models are alike and find nothing.
     """
-    rows = (docs.where("text is not null").select("text")
-            .orderBy(F.xxhash64("text")).limit(sample).toLocalIterator())
+    rows = sampled(docs.where("text is not null").select("text"), F.xxhash64("text"), sample).toLocalIterator()
     return MarkovRatio(*labelled_strings(row["text"] for row in rows))
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from hotboard.lineage import checkpoint_dir
 
@@ -19,3 +20,14 @@ def stored(df: DataFrame) -> DataFrame:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         spark.sparkContext.setCheckpointDir(f"{warehouse}/checkpoints")
     return df.checkpoint()
+
+
+def sampled(df: DataFrame, order: Column, size: int) -> DataFrame:
+    """At most ``size`` rows, those with the smallest values of a hash.
+
+    The values alone are ranked first, so the rows themselves, which may be
+    long, never meet in one task beyond the sample.
+    """
+    ranked = df.select(order.alias("order")).orderBy("order").limit(size)
+    bound = ranked.agg(F.max("order").alias("order")).first()["order"]
+    return df.where(order <= F.lit(bound)).limit(size)

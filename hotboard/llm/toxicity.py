@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .arrays import WHITE, flat, lowered, mix, ragged, slices
+from .shared import sampled
 
 SIZES = (3, 4, 5)
 BUCKETS = 1 << 18
@@ -144,7 +145,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityM
     rows = (docs.select("doc_id", "text")
             .join(labels.where("toxic in (0, 1)").select("doc_id", "toxic"), "doc_id"))
     order = F.xxhash64("doc_id", "text")
-    parts = [rows.where(F.col("toxic") == label).orderBy(order).limit(sample).toArrow() for label in (0, 1)]
+    parts = [sampled(rows.where(F.col("toxic") == label), order, sample).toArrow() for label in (0, 1)]
     table = pa.concat_tables(parts)
     return fit(table.column("text"), table.column("toxic").to_numpy())
 

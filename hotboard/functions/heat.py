@@ -65,6 +65,12 @@ def heat_fields(parsed: Column) -> tuple[Column, Column, Column, Column]:
     return (accepted, F.when(accepted, cate), F.when(accepted, name), F.when(accepted, hot))
 
 
+def integer_field(parsed: Column, key: str) -> Column:
+    """The line's field ``key`` where it is written as a JSON integer, else null."""
+    kind = F.schema_of_variant(F.try_variant_get(parsed["json"], f"$[0].{key}", "variant"))
+    return F.when(kind == "BIGINT", F.try_variant_get(parsed["json"], f"$[0].{key}", "bigint"))
+
+
 def _truncate_to_long(text: Column) -> Column:
     """Number text to bigint, truncated toward zero; null when not a number.
 

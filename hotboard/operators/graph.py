@@ -5,10 +5,11 @@ Documents and entries without an id are dropped; everything else stays,
 including self-loops, parallel edges and rooms with two documents.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hotboard.functions import unsigned32
+from hotboard.operators.components import components
 
 
 def normalize_rooms(docs: DataFrame) -> DataFrame:
@@ -78,6 +79,41 @@ def rank_labels(ranks: DataFrame, names: DataFrame) -> DataFrame:
     return ranks.join(names, "id", "left").select("id", "rank", "name")
 
 
+def friend_suggestions(edges: DataFrame, names: DataFrame, k: int = 10) -> DataFrame:
+    """``(id, rnk, suggested_id, common, name)``: whom most of a host's friends list,
+    though the host itself doesn't yet.
+
+    ``common`` counts those friends.  Paths over two edges are counted per pair
+    on the map side, so what is shuffled is pairs, also around famous rooms;
+    the join may split a famous room's many followers over tasks.
+    """
+    lists = edges.where("src != dst").select("src", "dst").distinct()
+    near = lists.select(F.col("src").alias("id"), F.col("dst").alias("via"))
+    far = lists.select(F.col("src").alias("via"), F.col("dst").alias("suggested_id"))
+    known = lists.select(F.col("src").alias("id"), F.col("dst").alias("suggested_id"))
+    common = near.join(far, "via").where("id != suggested_id") \
+        .groupBy("id", "suggested_id").agg(F.count(F.lit(1)).alias("common")) \
+        .join(known, ["id", "suggested_id"], "left_anti")
+    best = Window.partitionBy("id").orderBy(F.desc("common"), "suggested_id")
+    return common.withColumn("rnk", F.row_number().over(best)).where(F.col("rnk") <= k) \
+        .join(names.withColumnRenamed("id", "suggested_id"), "suggested_id", "left") \
+        .select("id", "rnk", "suggested_id", "common", "name")
+
+
+def friend_circles(rooms: DataFrame, vertices: DataFrame) -> DataFrame:
+    """``(id, circle, size)``: hosts connected by mutual friendships, over any number of steps.
+
+    A circle is named by its smallest id.  A host without a mutual friend is a
+    circle of its own.
+    """
+    ties = rooms.select(F.col("rid").alias("a"), F.explode("anchorFriends").alias("f")) \
+        .where("f.isMutual").select("a", F.col("f.rid").alias("b"))
+    members = components(ties)
+    sizes = members.groupBy("root").agg(F.count(F.lit(1)).alias("size"))
+    return vertices.select("id").join(members.join(sizes, "root"), "id", "left").select(
+        "id", F.coalesce("root", "id").alias("circle"), F.coalesce("size", F.lit(1)).alias("size"))
+
+
 def friend_name_conflicts(edges: DataFrame) -> DataFrame:
     """Ids listed under two or more distinct non-null names.
 

@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hotboard.functions import batch_end, minute_label
-from hotboard.functions.heat import PARSED, heat_fields, parsed_line
+from hotboard.functions.heat import PARSED, heat_fields, integer_field, parsed_line
 from hotboard.functions.time import DEFAULT_INTERVAL, instant
 
 
-def parse_heat(lines: DataFrame, value_col: str = "value") -> DataFrame:
+def parse_heat(lines: DataFrame, value_col: str = "value",
+               integers: tuple[str, ...] = ()) -> DataFrame:
     """Add ``accepted, cate, name, hot`` parsed from ``value_col``.
 
+    Fields named in ``integers`` are added too, null unless written as JSON integers.
+
     Every input row stays; ``accepted`` tells records from rejects.  Each line
     is parsed once, in a narrow stage right after the scan.  A key that occurs
     twice in a line is no fault; Spark's parser needs to be told so for the session.
@@ -23,7 +26,8 @@ def parse_heat(lines: DataFrame, value_col: str = "value") -> DataFrame:
     accepted, cate, name, hot = heat_fields(F.col(PARSED))
     return lines.select(*lines.columns, parsed_line(F.col(value_col))).select(
         *lines.columns, accepted.alias("accepted"), cate.alias("cate"),
-        name.alias("name"), hot.alias("hot"))
+        name.alias("name"), hot.alias("hot"),
+        *[integer_field(F.col(PARSED), key).alias(key) for key in integers])
 
 
 def heat_records(lines: DataFrame, value_col: str = "value",

@@ -92,12 +92,23 @@ def friend_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.friend_name_conflicts(friend_edges(spark, data_dir))
 
 
+def friend_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """New friends for each host: whom most of its friends list but the host doesn't."""
+    edges = friend_edges(spark, data_dir)
+    return ops.friend_suggestions(edges, ops.first_seen_names(edges), k)
+
+
+def friend_circles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Circles of hosts connected by mutual friendships."""
+    return ops.friend_circles(rooms(spark, data_dir), graph_vertices(spark, data_dir))
+
+
 # Reference SQL (DuckDB dialect) over a view named room_docs.  The tests run
 # it with DuckDB and compare its rows with the DataFrame queries above.  The
 # three PageRank iterations are unrolled; ranks agree to floating-point
 # noise, and orders use ranks rounded to 6 decimal places.
 
-_GRAPH_SQL = """
+GRAPH_SQL = """
 rooms AS (
     SELECT doc_seq,
            CASE WHEN rid < 0 THEN rid + 4294967296 ELSE rid END AS rid,
@@ -153,7 +164,7 @@ labelled AS (
 
 
 def _with_graph(select: str) -> str:
-    return "WITH " + _GRAPH_SQL.strip() + "\n" + select.strip() + "\n"
+    return "WITH " + GRAPH_SQL.strip() + "\n" + select.strip() + "\n"
 
 
 ROOM_DOCS_NORMALIZED_SQL = _with_graph('SELECT doc_seq, rid, "anchorFriends" FROM rooms')
@@ -221,3 +232,31 @@ SELECT
     (SELECT count(*) FROM (SELECT dst FROM edges WHERE name IS NOT NULL GROUP BY dst
                            HAVING count(DISTINCT name) >= 2)) AS name_conflict_ids
 """)
+
+FRIEND_SUGGESTIONS_SQL = _with_graph("""
+, lists AS (SELECT DISTINCT src, dst FROM edges)
+SELECT s.id, rnk, suggested_id, common, n.name FROM (
+    SELECT id, suggested_id, common, CAST(row_number() OVER (
+               PARTITION BY id ORDER BY common DESC, suggested_id) AS INTEGER) AS rnk
+    FROM (SELECT a.src AS id, b.dst AS suggested_id, count(*) AS common
+          FROM lists a JOIN lists b ON a.dst = b.src
+          WHERE a.src <> b.dst AND (a.src, b.dst) NOT IN (SELECT (src, dst) FROM lists)
+          GROUP BY ALL)) s
+LEFT JOIN names n ON n.id = suggested_id
+WHERE rnk <= 10
+""")
+
+# Every id with every id that it reaches.
+FRIEND_CIRCLES_SQL = _with_graph("""
+, ties AS (
+    SELECT rid AS a, f.rid AS b FROM (SELECT rid, unnest("anchorFriends") AS f FROM rooms)
+    WHERE f."isMutual"
+),
+reached AS (
+    SELECT id, id AS other FROM vertices
+    UNION
+    SELECT r.id, t.b FROM reached r JOIN (
+        SELECT a, b FROM ties UNION SELECT b, a FROM ties) t ON t.a = r.other
+)
+SELECT id, min(other) AS circle, count(*) AS size FROM reached GROUP BY id
+""").replace("WITH", "WITH RECURSIVE", 1)

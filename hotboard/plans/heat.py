@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hotboard.operators import boards, collapse
 from hotboard.operators import heat as ops
-from hotboard.sources import read_heat_lines, read_landing_files
+from hotboard.sources import (
+    read_heat_lines, read_landing_files, read_live_files, read_live_reports,
+)
 
 
 def landed(spark: SparkSession, data_dir: str, since=None) -> tuple[DataFrame, DataFrame]:
@@ -124,6 +126,13 @@ def crawler_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.crawler_quality(lines, files)
 
 
+def live_board_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per minute, the time from its last file's landing to the live job's boards."""
+    lines, files = landed(spark, data_dir)
+    return boards.board_latency(files, ops.heat_records(lines), read_live_files(spark, data_dir),
+                                read_live_reports(spark, data_dir))
+
+
 def category_docs_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category documents, computed but not stored."""
     return boards.category_docs(top_categories(spark, data_dir))
@@ -145,7 +154,7 @@ def board_rows(spark: SparkSession, data_dir: str, since=None, k: int = 10) -> D
 # landing_files.  The tests run it with DuckDB and compare its rows with the
 # DataFrame queries above: an independent statement of the same results.
 
-_PARSED_LINES_SQL = """
+PARSED_LINES_SQL = """
 parsed AS (
     SELECT line_id, file_id, value,
            json_type(doc) AS doc_type,
@@ -204,7 +213,7 @@ top_host_rows AS (
 
 
 def _with_parsed(select: str) -> str:
-    return "WITH " + _PARSED_LINES_SQL.strip() + "\n" + select.strip() + "\n"
+    return "WITH " + PARSED_LINES_SQL.strip() + "\n" + select.strip() + "\n"
 
 
 HEAT_PARSE_SQL = _with_parsed("SELECT line_id, file_id, cate, name, hot FROM records")
@@ -352,3 +361,18 @@ FROM (
           FROM (SELECT DISTINCT cate, batch_ts FROM top_host_rows)) n USING (cate, batch_ts))
 GROUP BY cate, name, run
 """)
+
+LIVE_BOARD_LATENCY_SQL = _with_parsed("""
+, ends AS (
+    SELECT batch_id, max(timezone('UTC', trigger_ts) + to_milliseconds(trigger_ms)) AS end_ts
+    FROM live_reports WHERE add_batch_ms IS NOT NULL GROUP BY batch_id
+)
+SELECT batch_ts, last_landed_ts, published_ts,
+       (epoch_us(published_ts) - epoch_us(last_landed_ts)) / 1e6 AS latency_s
+FROM (SELECT b.batch_ts, max(timezone('UTC', f.modified_ts)) AS last_landed_ts,
+             CASE WHEN bool_and(e.end_ts IS NOT NULL) THEN max(e.end_ts) END AS published_ts
+      FROM landing_files f JOIN file_batches b USING (file_id)
+      LEFT JOIN live_files t USING (file_id) LEFT JOIN ends e USING (batch_id)
+      GROUP BY b.batch_ts)
+WHERE batch_ts IN (SELECT batch_ts FROM batched)
+""")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotboard import sinks
+from hotboard.functions.time import instant
 from hotboard.lineage import new_run_dir, released, reuse
 from hotboard.operators import boards, collapse, graph, ordering, pagerank
 from hotboard.operators import heat as ops
@@ -75,6 +76,22 @@ def replay_leaderboards(lines: DataFrame, files: DataFrame, out_dir: str,
     return read_boards(lines.sparkSession, out_dir)
 
 
+def repair_boards(lines: DataFrame, files: DataFrame, out_dir: str, since, k: int = 10) -> DataFrame:
+    """Take re-delivered files out of the published boards of ``since`` and later minutes.
+
+    Those minutes are recomputed from the other files and replaced as a whole, so
+    a board that rested on re-deliveries alone disappears; earlier minutes stay
+    as they are.  Returns the rows of the whole store.
+    """
+    minutes = ops.file_batches(files).where(F.col("batch_ts") >= instant(since))
+    first = ops.file_origin(files).where(~F.col("retry")).select("file_id").join(minutes, "file_id")
+    with released():
+        records = reuse(ops.heat_records(lines).join(first, "file_id")
+                        .select("batch_ts", "cate", "name", "hot"))
+        publish_boards(records, minutes, out_dir, k)
+    return read_boards(lines.sparkSession, out_dir)
+
+
 def influence_report(docs: DataFrame, iterations: int = pagerank.DEFAULT_ITERATIONS,
                      reset_prob: float = pagerank.DEFAULT_RESET_PROB) -> tuple[DataFrame, DataFrame]:
     """``(report, counts)`` of the friend graph built from raw room documents.

@@ -28,6 +28,23 @@ FRIEND = T.StructType([
     T.StructField("isMutual", T.BooleanType()),
 ])
 
+# Which trigger of the live job took a landed file.
+LIVE_FILES = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
+# Progress reports of the live job.
+LIVE_REPORTS = T.StructType([
+    T.StructField("report_id", T.LongType()),
+    T.StructField("run_id", T.StringType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("trigger_ts", T.TimestampType()),
+    T.StructField("input_rows", T.LongType()),
+    T.StructField("add_batch_ms", T.LongType()),
+    T.StructField("trigger_ms", T.LongType()),
+])
+
 # One row per exported room document.
 ROOM_DOCS = T.StructType([
     T.StructField("doc_seq", T.LongType()),

@@ -23,6 +23,16 @@ def read_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.LANDING_FILES).parquet(_table_path(data_dir, "landing_files"))
 
 
+def read_live_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``live_files``: the live job's trigger that took each file."""
+    return spark.read.schema(schemas.LIVE_FILES).parquet(_table_path(data_dir, "live_files"))
+
+
+def read_live_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``live_reports``: one row per progress report of the live job."""
+    return spark.read.schema(schemas.LIVE_REPORTS).parquet(_table_path(data_dir, "live_reports"))
+
+
 def read_room_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """``room_docs``: one row per exported room document, from a data directory."""
     return load_room_docs(spark, _table_path(data_dir, "room_docs"), "parquet")

@@ -6,10 +6,10 @@ import duckdb
 import pytest
 
 from conftest import data_dir
-from hotboard.plans import graph, heat, published
+from hotboard.plans import graph, heat, hosts, published
 from support import norm, rows_of, sort_key
 
-TABLES = ("heat_lines", "landing_files", "room_docs")
+TABLES = ("heat_lines", "landing_files", "room_docs", "live_files", "live_reports")
 
 CASES = {
     "heat_parse": (heat.heat_parse, heat.HEAT_PARSE_SQL),
@@ -46,6 +46,11 @@ CASES = {
     "top_influencers": (graph.top_influencers, graph.TOP_INFLUENCERS_SQL),
     "room_doc_quality": (graph.room_doc_quality, graph.ROOM_DOC_QUALITY_SQL),
     "friend_name_conflicts": (graph.friend_name_conflicts, graph.FRIEND_NAME_CONFLICTS_SQL),
+    "friend_suggestions": (graph.friend_suggestions, graph.FRIEND_SUGGESTIONS_SQL),
+    "friend_circles": (graph.friend_circles, graph.FRIEND_CIRCLES_SQL),
+    "broadcast_sessions": (hosts.broadcast_sessions, hosts.BROADCAST_SESSIONS_SQL),
+    "host_profiles": (hosts.host_profiles, hosts.HOST_PROFILES_SQL),
+    "live_board_latency": (heat.live_board_latency, heat.LIVE_BOARD_LATENCY_SQL),
     "influence_ranking": (published.influence_ranking, graph.INFLUENCE_RANKING_SQL),
 }
 

@@ -1,4 +1,4 @@
-"""Comparing the members of groups of any size, and connected components."""
+"""Comparing the members of groups of any size."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .arrays import ragged
-from .shared import stored
 
 
 def in_blocks(members: DataFrame, group: str, member: str, parts: Column) -> DataFrame:
@@ -91,33 +90,3 @@ def unite(labels: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
         np.minimum.at(labels, np.maximum(a, b)[apart], np.minimum(a, b)[apart])
         while (labels != labels[labels]).any():
             labels = labels[labels]
-
-
-def components(links: DataFrame) -> DataFrame:
-    """Connected components of links ``(a, b)`` between 64-bit ids: ``(id, root)``,
-    root being the smallest id of the component.
-
-    Alternates the large-star and small-star steps, which rewire every node to
-    the smallest neighbour it knows, until nothing changes; the links never
-    leave the executors and each round starts from a stored table.
-    """
-    edges = links.where("a != b").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    state = None
-    while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        nearest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-        large = (both.where("b > a").join(nearest, "a")
-                 .select(F.col("b").alias("a"), F.col("least").alias("b"))
-                 .unionByName(nearest.where("least < a").select("a", F.col("least").alias("b"))))
-        large = large.distinct()
-        lowest = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = (large.join(lowest, "a").where("b > least")
-                 .select(F.col("b").alias("a"), F.col("least").alias("b"))
-                 .unionByName(lowest.select("a", F.col("least").alias("b"))))
-        edges = stored(small.distinct())
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            roots = edges.select(F.col("a").alias("id"), F.col("b").alias("root"))
-            return roots.unionByName(roots.select(F.col("root").alias("id"), "root").distinct())
-        state = now

@@ -22,8 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hotboard.operators.components import components
+
 from .arrays import binaries, flat, mix, ragged, shingles, slices, word_hashes
-from .grouping import components, in_blocks, pairs, unite, whole_groups
+from .grouping import in_blocks, pairs, unite, whole_groups
 from .shared import stored
 
 HASHES = 128

@@ -82,18 +82,16 @@ def _measured(path: str | None):
         as_byte = np.array([model.is_byte(i) for i in range(size)])
         for batch in batches:
             data, offsets = flat(batch.column("text"))
-            texts, number, hashes, first = distinct_words(data, offsets)
-            pieces = model.encode(texts, num_threads=1) if texts else []
-            count = np.fromiter(map(len, pieces), np.int64, len(pieces))
-            ids = np.fromiter((i for p in pieces for i in p), np.int64, int(count.sum()))
-            begin = np.cumsum(count) - count
             for row, end in slices(offsets):
-                own = slice(first[row], first[end])
-                bounds, at = first[row:end + 1] - first[row], offsets[row:end + 1] - offsets[row]
-                base = base_counts(data[offsets[row]:offsets[end]], at, hashes[own], bounds)
-                used = count[number[own]]
-                per_text = _sums(used, bounds)
-                found = ids[ragged(begin[number[own]], used)]
+                part, at = data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
+                texts, number, hashes, first = distinct_words(part, at)
+                base = base_counts(part, at, hashes, first)
+                pieces = model.encode(texts, num_threads=1) if texts else []
+                count = np.fromiter(map(len, pieces), np.int64, len(pieces))
+                ids = np.fromiter((i for p in pieces for i in p), np.int64, int(count.sum()))
+                used = count[number]
+                per_text = _sums(used, first)
+                found = ids[ragged((np.cumsum(count) - count)[number], used)]
                 owner = np.repeat(np.arange(end - row), per_text)
                 kinds, times = np.unique(owner * size + found, return_counts=True)
                 total = np.maximum(per_text, 1)
@@ -102,7 +100,7 @@ def _measured(path: str | None):
                 in_bytes = np.bincount(owner[as_byte[found]], minlength=end - row) / total
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(k).slice(row, end - row) for k in ("doc_id", "lang", "key")),
-                     pa.array(np.diff(bounds)), *map(pa.array, base), pa.array(per_text),
+                     pa.array(np.diff(first)), *map(pa.array, base), pa.array(per_text),
                      pa.array(base[0] / total), pa.array(in_bytes), pa.array(entropy)],
                     ["doc_id", "lang", "key", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                      "n_repeat_words", "n_pieces", "chars_per_piece", "byte_share", "entropy"])

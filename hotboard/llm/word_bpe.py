@@ -17,10 +17,14 @@ import numpy as np
 
 from .arrays import distinct_words, ragged
 
-# Marks of words that are not plain: other characters (or such whose lower case is
-# longer), the start of a special token, great length.
-OTHER = re.compile(r"[^\n!-~À-įĲ-ɏ]|<\||[^\n]{41}")
-PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ɏ]+|[0-9]|[^\sa-z0-9ß-öø-ɏ]+|\n")
+LETTERS = "a-zß-öø-ɏ"  # in lower case
+PARTS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[0-9]|[^\s0-9{LETTERS}]+|\n")
+# capitals whose lower case is longer or none of these letters, such as Ə
+FAR = "".join(c for c in map(chr, range(0xC0, 0x250))
+              if c.lower() != c and not re.fullmatch(f"[{LETTERS}]", c.lower()))
+# Marks of words that are not plain: other characters, the start of a special
+# token, great length.
+OTHER = re.compile(rf"[^\n!-~À-ɏ]|[{FAR}]|<\||[^\n]{{41}}")
 NONE = np.iinfo(np.int64).max
 
 

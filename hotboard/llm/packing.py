@@ -1,7 +1,9 @@
 """Packing documents into training windows with lexically similar neighbours.
 
-Documents are dealt into shards of a bounded number of windows.  In a shard,
-every rest of a document that is shorter than a window is indexed by its
+Documents are put in an order in which similar ones of the whole corpus lie
+together, and cut into shards of a bounded number of windows.  The order is that
+of clusters of their weightiest terms, learnt from a sample of the documents.
+In a shard, every rest of a document that is shorter than a window is indexed by its
 token ids with BM25 weights.  The next unused document seeds a window; the
 index returns the unused documents most similar to it, and these fill the
 window greedily.  The last one is cut, its other part stays in the pool.
@@ -11,6 +13,7 @@ lengths are powers of two, which need no padding.
 
 from __future__ import annotations
 
+import functools
 import zlib
 
 import numpy as np
@@ -20,13 +23,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .arrays import binaries, flat, slices
-from .shared import stored
+from .shared import sampled, stored
 from .word_bpe import tokenizer
 
 WINDOW = 2048
 END = 1  # the id after each document
 SHARD = 1 << 20  # tokens, about
 QUERY = 16  # terms of a seed that search the index
+PART = 4 * SHARD  # tokens of a task, about
+CLUSTERS = 16  # for each shard, up to 2,048 in all
+SAMPLE = 16  # documents for each cluster to learn from
 K1, B = 1.2, 0.75
 
 
@@ -64,6 +70,91 @@ def _frequencies(batches):
         ["token", "n"])
 
 
+def bm25(idf: np.ndarray, times: np.ndarray, lengths: np.ndarray, mean_length: float) -> np.ndarray:
+    """Weights of terms that occur ``times`` in documents of these ``lengths``."""
+    return idf * times * (K1 + 1) / (times + K1 * (1 - B + B * lengths / mean_length))
+
+
+@functools.cache
+def _directions() -> np.ndarray:
+    """A random direction for each token."""
+    return np.random.default_rng(0).standard_normal((1 << 16, 128), np.float32)
+
+
+def vectors(documents: list[np.ndarray], idf: np.ndarray, mean_length: float) -> np.ndarray:
+    """Unit vectors, close for documents whose :data:`QUERY` weightiest terms are alike; zero for empty ones."""
+    lengths = np.array([len(d) for d in documents], np.int64)
+    owner = np.repeat(np.arange(len(documents)), lengths)
+    pairs, times = np.unique(owner << 16 | np.concatenate(documents), return_counts=True)
+    owner, token = pairs >> 16, pairs & 0xFFFF
+    weight = bm25(idf[token], times, lengths[owner], mean_length)
+    order = np.lexsort((-weight, owner))
+    place = np.arange(len(pairs)) - np.searchsorted(owner, owner)
+    out = np.zeros((len(documents), 128), np.float32)
+    for k in range(QUERY):
+        top = order[place == k]
+        out[owner[top]] += _directions()[token[top]] * weight[top, None].astype(np.float32)
+    return _unit(out)
+
+
+def _unit(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+
+
+def clusters(sample: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
+    """Centres of at most ``count`` clusters of unit vectors, each followed by the closest one left."""
+    centres = sample[:count]
+    for _ in range(rounds):
+        sums = np.zeros_like(centres)
+        for part in np.array_split(sample, len(sample) // 4096 + 1):
+            np.add.at(sums, (part @ centres.T).argmax(1), part)
+        centres = _unit(sums)
+    order, left = [0], np.arange(len(centres)) > 0
+    while left.any():
+        order.append(int(np.where(left, centres @ centres[order[-1]], -np.inf).argmax()))
+        left[order[-1]] = False
+    return centres[order]
+
+
+def _vectors(idf: np.ndarray, mean_length: float, centres: np.ndarray | None = None):
+    """Each document's vector, or with ``centres`` the document and its cluster.
+
+    What full windows leave of a document counts.
+    """
+    def run(batches):
+        for batch in batches:
+            data, offsets = flat(batch.column("ids"))
+            for row, end in slices(offsets):
+                rests = [data[b - (b - a) % (2 * WINDOW):b].view("<u2")
+                         for a, b in zip(offsets[row:end], offsets[row + 1:end + 1], strict=True)]
+                found = vectors(rests, idf, mean_length)
+                if centres is None:
+                    yield pa.RecordBatch.from_arrays(
+                        [binaries(found.ravel(), np.arange(len(found) + 1) * found.shape[1])], ["vector"])
+                else:
+                    near = found @ centres.T
+                    first = near.argmax(1)
+                    near[np.arange(len(near)), first] = -np.inf  # the second closest orders large clusters
+                    yield batch.slice(row, end - row).append_column(
+                        "cluster", pa.array(first * len(centres) + near.argmax(1)))
+    return run
+
+
+def _similar_together(ids: DataFrame, tokens: int, idf: np.ndarray, mean_length: float) -> DataFrame:
+    """The documents in partitions of about :data:`PART` tokens, similar ones in a row."""
+    count = min(2048, CLUSTERS * (tokens // SHARD + 1))
+    sample = (sampled(ids, F.xxhash64("doc_id"), SAMPLE * count)
+              .mapInArrow(_vectors(idf, mean_length), "vector binary").toArrow())
+    if not len(sample):
+        return ids
+    centres = clusters(flat(sample.column("vector"))[0].view(np.float32).reshape(-1, 128), count)
+    kind = ids.schema["doc_id"].dataType.simpleString()
+    order = ["cluster", F.xxhash64("doc_id"), "ids"]
+    return (ids.mapInArrow(_vectors(idf, mean_length, centres), f"doc_id {kind}, ids binary, cluster long")
+            .repartitionByRange(-(-tokens // PART), *order[:2]).sortWithinPartitions(*order)
+            .select("doc_id", "ids"))
+
+
 class Bm25Shard:
     """An inverted index over the documents of a shard."""
 
@@ -73,8 +164,7 @@ class Bm25Shard:
                                  return_counts=True)
         self.token, self.owner = np.divmod(pairs, len(documents))
         lengths = np.bincount(owner, minlength=len(documents))
-        self.weight = idf[self.token] * times * (K1 + 1) / (
-            times + K1 * (1 - B + B * lengths[self.owner] / mean_length))
+        self.weight = bm25(idf[self.token], times, lengths[self.owner], mean_length)
         by_document = np.lexsort((-self.weight, self.owner))
         place = np.arange(len(pairs)) - np.searchsorted(self.owner[by_document], self.owner[by_document])
         top = by_document[place < QUERY]
@@ -193,6 +283,7 @@ def packed(docs: DataFrame, path: str | None = None) -> DataFrame:
     found[list(counts)] = list(counts.values())
     idf = np.log1p((documents - found + 0.5) / (found + 0.5))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return ids.mapInArrow(
-        _packed(idf, tokens / max(documents, 1)),
+    mean_length = tokens / max(documents, 1)
+    return _similar_together(ids, tokens, idf, mean_length).mapInArrow(
+        _packed(idf, mean_length),
         f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")

@@ -56,11 +56,12 @@ def lowered(data: np.ndarray) -> np.ndarray:
     return data + (((data >= 65) & (data <= 90)) * np.uint8(32))
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def words(data: np.ndarray, offsets: np.ndarray, white: np.ndarray = WHITE
+          ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and for each text the index of its first word
-    (with the total at the end)."""
+    (with the total at the end).  ``white`` tells of each byte whether it parts words."""
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~WHITE[data]
+    inside[1:-1] = ~white[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
@@ -68,10 +69,36 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def word_spans(data: np.ndarray, offsets: np.ndarray, white: np.ndarray = WHITE, size: int = 1 << 22
+               ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """The words of a batch by ranges of about ``size`` bytes, which cut long texts but no word.
+
+    Each range comes as its first place in ``data``, its bytes, and where the
+    words in it start and end, counted from that place.
+    """
+    at = 0
+    while at < len(data):
+        end = at + size
+        while end < len(data):
+            text = int(offsets[np.searchsorted(offsets, end, "right") - 1])
+            gaps = np.flatnonzero(white[data[max(at, end - size):end]])
+            cut = max(text, max(at, end - size) + int(gaps[-1]) + 1 if len(gaps) else 0)
+            if cut > at:
+                end = cut
+                break
+            end += size
+        end = min(end, len(data))
+        edges = offsets[np.searchsorted(offsets, at):np.searchsorted(offsets, end, "right")]
+        piece = data[at:end]
+        starts, ends, _ = words(piece, edges - at, white)
+        yield at, piece, starts, ends
+        at = end
+
+
 class PrefixHash:
     """Polynomial hashes of all prefixes of some bytes; any substring's hash in O(1)."""
 
-    def __init__(self, data: np.ndarray):
+    def __init__(self, data: np.ndarray, codes: np.ndarray = BYTE_CODES):
         size = len(data) + 1
         powers = np.full(size, BASE, np.uint64)
         self._inverse = np.full(size, BASE_INVERSE, np.uint64)
@@ -79,7 +106,7 @@ class PrefixHash:
         np.cumprod(powers, out=powers)
         np.cumprod(self._inverse, out=self._inverse)
         self._sums = np.zeros(size, np.uint64)
-        np.cumsum(BYTE_CODES[data] * powers[:-1], out=self._sums[1:])
+        np.cumsum(codes[data] * powers[:-1], out=self._sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hashes of ``data[start:end]``, equal for equal bytes wherever they stand."""

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (fertility, language_model, near_duplicates, nearest, packing, pieces, repeats, secrets,
-               toxicity)
+from . import (collocations, fertility, importance, language_model, near_duplicates, nearest, packing, pieces,
+               quality, repeats, secrets, toxicity)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,3 +67,22 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability; every tenth fold of them is held out of training."""
     return language_model.scored_texts(_table(spark, data_dir, "documents"), toxicity.fold("doc_id", 10) == 0)
+
+
+def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, learnt from the labels of three folds in four."""
+    docs = _table(spark, data_dir, "documents")
+    labels = _table(spark, data_dir, "labels")
+    fold = toxicity.fold("doc_id", 4)
+    trees = quality.train(docs, labels.where(fold != 2))
+    return quality.scored(docs, trees).select("doc_id", (fold == 2).alias("held_out"), "score", "predicted")
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A twentieth of all documents, drawn by their likeness to the benchmark's texts."""
+    return importance.resampled(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

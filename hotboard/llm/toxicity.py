@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .arrays import WHITE, flat, lowered, mix, ragged, slices
-from .shared import sampled
+from .shared import labelled_texts
 
 SIZES = (3, 4, 5)
 BUCKETS = 1 << 18
@@ -142,12 +142,8 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = ROUNDS) -> ToxicityMod
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
     """Fit on at most ``sample`` labelled documents of each class, chosen by a hash."""
-    rows = (docs.select("doc_id", "text")
-            .join(labels.where("toxic in (0, 1)").select("doc_id", "toxic"), "doc_id"))
-    order = F.xxhash64("doc_id", "text")
-    parts = [sampled(rows.where(F.col("toxic") == label), order, sample).toArrow() for label in (0, 1)]
-    table = pa.concat_tables(parts)
-    return fit(table.column("text"), table.column("toxic").to_numpy())
+    table = labelled_texts(docs, labels, "toxic", sample).orderBy(F.xxhash64("text")).toArrow()
+    return fit(table.column("text"), table.column("label").to_numpy())
 
 
 def scored(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:

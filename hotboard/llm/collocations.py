@@ -32,6 +32,7 @@ STOPS = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))  # end a piece of text;
 GAPS = STOPS | np.isin(np.arange(256), list(b" \t"))
 LONG = 64  # bytes of words whose ids are worked out together
 HELD = 1 << 21  # n-grams that a task counts before it sends them out
+PARTS = 64  # parts of a language whose phrases are ranked apart first
 WIDTHS = (6, 7, 8)  # bytes of a word id
 
 
@@ -214,7 +215,9 @@ def collocations(docs: DataFrame, least: int = LEAST, top: int = 2000, within: i
                      F.when(F.col("early") <= F.col("late"), F.col("n1")).otherwise(F.col("n12")).alias("l"),
                      F.when(F.col("early") <= F.col("late"), F.col("n23")).otherwise(F.col("n3")).alias("r"),
                      F.least("early", "late").alias("score")))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = two.unionAll(three).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    best = two.unionAll(three).withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(PARTS)))
+    for group in (["lang", "part"], ["lang"]):  # the best of each part first, so that no task ranks a whole language
+        order = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        best = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return best.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r",
                                             F.col("total").alias("n"), "score")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hotboard.functions import batch_end, minute_label
-from hotboard.functions.heat import PARSED, heat_fields, integer_field, parsed_line
+from hotboard.functions import heat as fn
 from hotboard.functions.time import DEFAULT_INTERVAL, instant
 
 
@@ -19,15 +19,33 @@ def parse_heat(lines: DataFrame, value_col: str = "value",
     Fields named in ``integers`` are added too, null unless written as JSON integers.
 
     Every input row stays; ``accepted`` tells records from rejects.  Each line
-    is parsed once, in a narrow stage right after the scan.  A key that occurs
-    twice in a line is no fault; Spark's parser needs to be told so for the session.
+    is parsed once and each field worked out once, in a narrow stage right after
+    the scan.  Of a key that occurs twice in a line the last value counts.
     """
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    accepted, cate, name, hot = heat_fields(F.col(PARSED))
-    return lines.select(*lines.columns, parsed_line(F.col(value_col))).select(
-        *lines.columns, accepted.alias("accepted"), cate.alias("cate"),
-        name.alias("name"), hot.alias("hot"),
-        *[integer_field(F.col(PARSED), key).alias(key) for key in integers])
+    value, quick, own = F.col(value_col), F.col("_quick"), lines.columns
+    keys = ("cate", "name", "hot", *integers)
+    kind = {key: F.col(f"_{key}_kind") for key in keys}
+    hot = F.coalesce(fn.quick_integer(quick, "hot", kind["hot"]),
+                     fn.without_commas(fn.quick_text(quick, "hot", kind["hot"])).try_cast("bigint"))
+    # Left open by the quick way: numbers where their text counts, odd forms of hot, keys that occur twice.
+    plain = kind["cate"].isin("STRING", "VOID") & kind["name"].isin("STRING", "VOID") & (
+        F.col("_hot").isNotNull() | (kind["hot"] == "VOID"))
+    single, rare = F.col("_single"), F.col("_rare")
+    found = {key: F.when(rare, F.col("_exact")[key]).otherwise(F.col(f"_{key}")) for key in keys}
+    accepted = F.coalesce((rare | single) & (found["cate"] != "") & found["hot"].isNotNull(), F.lit(False))
+
+    return lines.select("*", fn.materialized(_quick=fn.quick_line(value))) \
+        .select("*", fn.is_single(value, quick).alias("_single"),
+                *[fn.quick_kind(quick, key).alias(f"_{key}_kind") for key in keys]) \
+        .select("*", *[fn.quick_text(quick, key, kind[key]).alias(f"_{key}") for key in ("cate", "name")],
+                hot.alias("_hot"), *[fn.quick_integer(quick, key, kind[key]).alias(f"_{key}") for key in integers]) \
+        .select(*own, *[f"_{key}" for key in keys], "_single", (single.isNull() | (single & ~plain)).alias("_rare")) \
+        .select("*", fn.materialized(_parsed=F.when(rare, fn.rewritten_line(value, keys)))) \
+        .select("*", fn.materialized(_exact=F.when(rare, fn.rewritten_fields(F.col("_parsed"), integers)))) \
+        .select(*own, *[text.alias(f"_{key}") for key, text in found.items()], accepted.alias("_accepted")) \
+        .select(*own, fn.materialized(accepted=F.col("_accepted"), **{
+            key: F.col(f"_{key}") if key in integers else F.when(F.col("_accepted"), F.col(f"_{key}"))
+            for key in keys}))
 
 
 def heat_records(lines: DataFrame, value_col: str = "value",

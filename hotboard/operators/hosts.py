@@ -19,7 +19,7 @@ def broadcast_sessions(lines: DataFrame, gap: int = 600) -> DataFrame:
     room, second and category.
     """
     seen = parse_heat(lines.select("value"), integers=("rid", "ts")) \
-        .where(F.col("accepted") & F.col("rid").isNotNull() & (F.abs("ts") <= _LAST_SECOND)) \
+        .where(F.col("accepted") & F.col("rid").isNotNull() & F.col("ts").between(-_LAST_SECOND, _LAST_SECOND)) \
         .groupBy(unsigned32(F.col("rid")).alias("id"), "ts", "cate").agg(F.max("hot").alias("hot"))
     in_time = Window.partitionBy("id").orderBy("ts", "cate")
     pause = F.col("ts") - F.lag("ts").over(in_time)

@@ -28,6 +28,19 @@ ACCEPTED = [
     ('{"cate":"a","name":"x","hot":1,"title":"t","title":"u"}', ("a", "x", 1)),
     ('{"cate":"a","name":"x","hot":0.99999999999999999999}', ("a", "x", 0)),
     ('{"cate":"a","name":"x","hot":"0.99999999999999999999"}', ("a", "x", 0)),
+    ('{"extra":{"cate":5},"cate":12,"hot":1}', ("12", None, 1)),
+    ('{"cate":"a","extra":{"cate":5,"hot":7,"name":"y"},"hot":1}', ("a", None, 1)),
+    ('{"c\\u0061te":3.0,"hot":1}', ("3.0", None, 1)),
+    ('{"title":"\\"cate\\": 9, [","cate":"a","name":1.50,"hot":1}', ("a", "1.50", 1)),
+    ('{"cate":"a","hot":"2.9999999999999999999999e0"}', ("a", None, 2)),
+    ('{"cate":"a","hot":-2.9999999999999999999999e0}', ("a", None, -2)),
+    ('{"cate":"a","hot":"9223372036854775807.9"}', ("a", None, 2**63 - 1)),
+    ('{"cate":"a","hot":"0.00012e5"}', ("a", None, 12)),
+    ('{"cate":"a","hot":"1.5E3"}', ("a", None, 1500)),
+    ('{"cate":"a","hot":"1250e-2"}', ("a", None, 12)),
+    ('{"cate":"a","hot":0e99}', ("a", None, 0)),
+    ('{"cate":"a","hot":" .5 "}', ("a", None, 0)),
+    ('{"cate":"a","hot":1,"hot":2,"ids":[-1,2.5,"7"],"title":"' + "\\u821e" * 20000 + '"}', ("a", None, 2)),
 ]
 
 REJECTED = [
@@ -42,6 +55,19 @@ REJECTED = [
     '{"cate":["a"],"name":"x","hot":1}',
     '{"cate":"a","name":"x","Hot":1}',
     '{"cate":"a","name":"x","hot":1}}',
+    '{"cate":"a","name":"x","hot":"１２"}',
+    '{"cate":"a","name":"x","hot":true}',
+    '{"cate":"a","name":"x","hot":{"hot":1}}',
+    '{"cate":"a","name":"x","hot":9223372036854775808}',
+    '{"cate":"a","name":"x","hot":"1e"}',
+    '{"cate":"a","name":"x","hot":"."}',
+    '{"cate":"a","name":"x","hot":1e40}',
+    '{"cate":"a","name":"x","hot":007}',
+    '{"cate":"a","name":"x","hot":1,"rid":01}',
+    '{"cate":"a","name":"x","hot":1,"rid":1-2}',
+    '{"cate":"a","name":"x","hot":1,"rid":NaN}',
+    "{'cate':'a','name':'x','hot':1}",
+    '{"cate":"a","name":"x","hot":1},{"last":""}',
     '{"cate":"a","name":"x","hot":1} trailing',
     '{"cate":"a","name":"x","hot":1}]',
     '{"cate":"a","hot":1},"\\u0000"]junk',
@@ -64,11 +90,10 @@ def test_accepted_lines_give_typed_records(spark):
     assert [(r.cate, r.name, r.hot) for r in got] == [e for _, e in ACCEPTED]
 
 
-@pytest.mark.parametrize("line", REJECTED)
-def test_rejected_lines(spark, line):
-    lines = lines_frame(spark, [line])
-    assert ops.heat_records(lines).count() == 0
-    assert [r.value for r in ops.heat_rejects(lines).collect()] == [line]
+def test_rejected_lines(spark):
+    lines = lines_frame(spark, REJECTED)
+    assert [r.asDict() for r in ops.heat_records(lines).collect()] == []
+    assert [r.value for r in ops.heat_rejects(lines).orderBy("line_id").collect()] == REJECTED
 
 
 def test_records_and_rejects_split_the_lines(spark):
@@ -82,9 +107,16 @@ def test_records_and_rejects_split_the_lines(spark):
 
 
 def test_each_line_is_parsed_once(spark):
-    plan = ops.heat_records(lines_frame(spark, ["{}"]))._jdf.queryExecution() \
-        .executedPlan().toString()
-    assert plan.count("parseJson(") == 1
+    records = ops.heat_records(lines_frame(spark, ["{}"])).where("hot > 1 and cate != name").groupBy("cate").agg(
+        {"hot": "max", "name": "min"})
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("parseJson(") == 1 and plan.count("from_json(") == 1
+
+
+def test_parsing_leaves_the_session_s_settings_alone(spark):
+    before = {row["key"]: row["value"] for row in spark.sql("SET").collect()}
+    ops.heat_records(lines_frame(spark, ["{}"])).collect()
+    assert {row["key"]: row["value"] for row in spark.sql("SET").collect()} == before
 
 
 def test_strict_parsing_raises_on_a_reject(spark):

@@ -159,6 +159,7 @@ def test_files_count_however_late_they_land(spark, scratch_dir):
 def test_queries_see_changed_tables_and_leave_no_cache(spark, scratch_dir):
     from hotboard.plans import graph, heat
 
+    before = set(spark.sparkContext._jsc.getPersistentRDDs())
     for copies, folder in ((1, "a"), (2, "b")):
         lines, files = tables(spark)
         for _ in range(copies - 1):
@@ -170,4 +171,4 @@ def test_queries_see_changed_tables_and_leave_no_cache(spark, scratch_dir):
         minutes = {r.batch_ts for r in heat.top_hosts(spark, f"{scratch_dir}/t").collect()}
         assert len(minutes) == (3 if copies == 1 else 1)
         assert graph.rank_order(spark, f"{scratch_dir}/t").count() == copies
-    assert not spark.sparkContext._jsc.getPersistentRDDs()
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= before

@@ -5,8 +5,6 @@
 * ``rank_influence``: build the friend graph, rank it and store the report.
 """
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +38,7 @@ def publish_boards(records: DataFrame, minutes: DataFrame, out_dir: str, k: int
     ``batch_ts`` of ``minutes`` is replaced, also where nothing takes its place;
     other minutes stay as they are.
     """
-    version = time.time_ns() // 1000
+    version = boards_sink.next_version(records.sparkSession, out_dir)
     with released():
         top_cats = ops.top_categories(ops.category_totals(records), k)
         sinks.write_category_docs(boards.category_docs(top_cats), f"{out_dir}/category_docs",
@@ -58,6 +56,21 @@ def read_boards(spark: SparkSession, out_dir: str) -> DataFrame:
         sinks.read_host_docs(spark, f"{out_dir}/host_docs", current))
 
 
+def compact_boards(spark: SparkSession, out_dir: str, new_dir: str) -> None:
+    """Copy what readers of the store in ``out_dir`` see into a new store, in one version and few files.
+
+    Every publication adds a version, and the old store keeps them all: the live
+    job and any reader may go on with it during the copy.  Once they use the new
+    store, the old folder can go.
+    """
+    current = boards_sink.current_versions(spark, f"{out_dir}/minutes")
+    version = boards_sink.next_version(spark, out_dir)
+    sinks.write_category_docs(sinks.read_category_docs(spark, f"{out_dir}/category_docs", current),
+                              f"{new_dir}/category_docs", version)
+    sinks.write_host_docs(sinks.read_host_docs(spark, f"{out_dir}/host_docs", current), f"{new_dir}/host_docs", version)
+    boards_sink.record_minutes(current, f"{new_dir}/minutes", version)
+
+
 def replay_leaderboards(lines: DataFrame, files: DataFrame, out_dir: str,
                         since=None, k: int = 10) -> DataFrame:
     """Recompute and publish both boards of every batch that has files; return the stored rows.

@@ -26,7 +26,7 @@ FILES = [
 
 
 def land(folder, files):
-    line_id = sum(len(f[2]) for f in FILES[:FILES.index(files[0])]) if files else 0
+    line_id = sum(len(f[2]) for f in FILES[:FILES.index(files[0])]) if files and files[0] in FILES else 99
     for file_id, ts, lines in files:
         path = os.path.join(folder, "landing", f"crawler-{file_id:03d}.json")
         os.makedirs(os.path.dirname(path), exist_ok=True)
@@ -172,3 +172,32 @@ def test_queries_see_changed_tables_and_leave_no_cache(spark, scratch_dir):
         assert len(minutes) == (3 if copies == 1 else 1)
         assert graph.rank_order(spark, f"{scratch_dir}/t").count() == copies
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= before
+
+
+def test_a_micro_batch_reads_only_the_minutes_it_touches(spark, scratch_dir, monkeypatch):
+    read, publish = [], jobs.publish_boards
+
+    def spy(records, minutes, out_dir, k):
+        read.append({path.split("batch=")[1].split("/")[0] for path in records.inputFiles()})
+        publish(records, minutes, out_dir, k)
+    monkeypatch.setattr(jobs, "publish_boards", spy)
+    late = [(8, "2026-05-16 19:03:10", ['{"cate":"games","name":"L","hot":7}'])]
+    out, ckpt = f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    for files in (FILES[4:], late):
+        query = heat_jobs.start_leaderboards(spark, land(scratch_dir, files), out, ckpt, fmt="json",
+                                             trigger={"availableNow": True})
+        query.awaitTermination()
+    assert read == [{"20260516T1906", "20260516T1921"}, {"20260516T1904"}]
+    jobs.compact_boards(spark, f"{out}/boards", f"{scratch_dir}/compact")
+    rows = sorted_rows(heat_jobs.read_board_rows(spark, out))
+    assert rows and sorted_rows(jobs.read_boards(spark, f"{scratch_dir}/compact")) == rows
+
+
+def test_new_boards_win_over_those_of_a_machine_whose_clock_is_ahead(spark, scratch_dir, monkeypatch):
+    records = spark.createDataFrame([(dt.datetime(2026, 5, 16, 19, 4), "games", "A", 1)],
+                                    "batch_ts timestamp, cate string, name string, hot long")
+    for now, factor in ((2 * 10**18, 1), (10**18, 5)):
+        monkeypatch.setattr("time.time_ns", lambda now=now: now)
+        changed = records.withColumn("hot", records.hot * factor)
+        jobs.publish_boards(changed, changed, scratch_dir)
+    assert {row.hot for row in jobs.read_boards(spark, scratch_dir).collect()} == {5}

@@ -184,12 +184,14 @@ def decode_pieces(encoded: DataFrame, path: str | None = None) -> DataFrame:
         model = vocabulary(path)
         for batch in batches:
             column = batch.column("ids")
-            ids, bounds = column.flatten().to_numpy(), np.append(0, np.cumsum(column.value_lengths().fill_null(0)))
-            size = model.sizes[ids]
-            data = model.bytes[ragged(model.starts[ids], size)]
-            ends = np.append(0, np.cumsum(size))[bounds]
-            texts = [data[a:b].tobytes().removeprefix(b" ").decode(errors="replace")
-                     for a, b in zip(ends[:-1], ends[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
-                                             [*batch.schema.names, "text"])
+            bounds = np.append(0, np.cumsum(column.value_lengths().fill_null(0)))
+            for row, end in slices(bounds, 1 << 20):
+                ids = column.slice(row, end - row).flatten().to_numpy()
+                size = model.sizes[ids]
+                data = model.bytes[ragged(model.starts[ids], size)]
+                ends = np.append(0, np.cumsum(size))[bounds[row:end + 1] - bounds[row]]
+                texts = [data[a:b].tobytes().removeprefix(b" ").decode(errors="replace")
+                         for a, b in zip(ends[:-1], ends[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([*batch.slice(row, end - row).columns, pa.array(texts, pa.string())],
+                                                 [*batch.schema.names, "text"])
     return encoded.mapInArrow(run, StructType([*encoded.schema, StructField("text", StringType())]))

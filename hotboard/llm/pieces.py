@@ -16,6 +16,7 @@ start of each word; different words of a batch are encoded once.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 from collections.abc import Iterable, Iterator
 
@@ -133,35 +134,43 @@ def _segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return starts, np.append(starts[1:], len(data)), np.searchsorted(starts, offsets)
 
 
+BLOCK = 1 << 23  # bytes of text whose different words are encoded together
+
+
+def _ids(model: Pieces, data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The ids of texts, each different word encoded once."""
+    full = offsets[:-1][offsets[:-1] < offsets[1:]]
+    data = np.insert(data, full, 32)
+    offsets = offsets + np.searchsorted(full, offsets, "left")
+    starts, ends, first = _segments(data, offsets)
+    hashes = np.empty(len(starts), np.uint64)
+    for row, end in slices(offsets, 1 << 21):
+        part = slice(first[row], first[end])
+        hashes[part] = mix(PrefixHash(data[offsets[row]:offsets[end]]).of(
+            starts[part] - offsets[row], ends[part] - offsets[row]))
+    _, index, number = np.unique(hashes, return_index=True, return_inverse=True)
+    size = (ends - starts)[index]
+    words = binaries(data[ragged(starts[index], size)], np.append(0, np.cumsum(size))).cast(pa.string())
+    count, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+    for at in range(0, len(words), 1 << 14):
+        found = [model.encode(word.replace(" ", SPACE)) for word in words.slice(at, 1 << 14).to_pylist()]
+        count.append(np.fromiter(map(len, found), np.int64, len(found)))
+        ids.append(np.fromiter(itertools.chain.from_iterable(found), np.int32, int(count[-1].sum())))
+    count, ids = np.concatenate(count), np.concatenate(ids)
+    begin = np.cumsum(count) - count
+    total = np.append(0, np.cumsum(count[number]))
+    return pa.ListArray.from_arrays(pa.array(total[first].astype(np.int32)),
+                                    pa.array(ids[ragged(begin[number], count[number])]))
+
+
 def _encoded(path: str | None):
     def run(batches):
         model = vocabulary(path)
         for batch in batches:
             data, offsets = flat(batch.column("text"))
-            full = offsets[:-1][offsets[:-1] < offsets[1:]]
-            data = np.insert(data, full, 32)
-            offsets = offsets + np.searchsorted(full, offsets, "left")
-            starts, ends, first = _segments(data, offsets)
-            hashes = np.empty(len(starts), np.uint64)
-            for row, end in slices(offsets):
-                part = slice(first[row], first[end])
-                hashes[part] = mix(PrefixHash(data[offsets[row]:offsets[end]]).of(
-                    starts[part] - offsets[row], ends[part] - offsets[row]))
-            _, index, number = np.unique(hashes, return_index=True, return_inverse=True)
-            size = (ends - starts)[index]
-            column = binaries(data[ragged(starts[index], size)], np.append(0, np.cumsum(size)))
-            found = [model.encode(s.replace(" ", SPACE)) for s in column.cast(pa.string()).to_pylist()]
-            count = np.fromiter(map(len, found), np.int64, len(found))
-            ids = np.fromiter((i for f in found for i in f), np.int32, int(count.sum()))
-            begin = np.cumsum(count) - count
-            for row, end in slices(offsets):
-                own = number[first[row]:first[end]]
-                total = np.append(0, np.cumsum(count[own]))
-                bounds = total[first[row:end + 1] - first[row]].astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(row, end - row),
-                     pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids[ragged(begin[own], count[own])]))],
-                    ["doc_id", "ids"])
+            for row, end in slices(offsets, BLOCK):
+                ids = _ids(model, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row])
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, end - row), ids], ["doc_id", "ids"])
     return run
 
 

@@ -100,15 +100,19 @@ def friend_suggestions(edges: DataFrame, names: DataFrame, k: int = 10) -> DataF
         .select("id", "rnk", "suggested_id", "common", "name")
 
 
+def friend_ties(rooms: DataFrame) -> DataFrame:
+    """``(a, b)`` for every entry that lists a mutual friend."""
+    return rooms.select(F.col("rid").alias("a"), F.explode("anchorFriends").alias("f")) \
+        .where("f.isMutual").select("a", F.col("f.rid").alias("b"))
+
+
 def friend_circles(rooms: DataFrame, vertices: DataFrame) -> DataFrame:
     """``(id, circle, size)``: hosts connected by mutual friendships, over any number of steps.
 
     A circle is named by its smallest id.  A host without a mutual friend is a
     circle of its own.
     """
-    ties = rooms.select(F.col("rid").alias("a"), F.explode("anchorFriends").alias("f")) \
-        .where("f.isMutual").select("a", F.col("f.rid").alias("b"))
-    members = components(ties)
+    members = components(friend_ties(rooms))
     sizes = members.groupBy("root").agg(F.count(F.lit(1)).alias("size"))
     return vertices.select("id").join(members.join(sizes, "root"), "id", "left").select(
         "id", F.coalesce("root", "id").alias("circle"), F.coalesce("size", F.lit(1)).alias("size"))

@@ -49,3 +49,27 @@ def host_profiles(lines: DataFrame, ranks: DataFrame, names: DataFrame) -> DataF
         F.min_by("cate", F.struct(F.negative("lines"), "cate")).alias("main_cate"))
     return ranks.join(heat, "id", "full").join(names, "id", "left").select(
         "id", "name", "rank", F.coalesce("lines", F.lit(0)).alias("lines"), "peak_hot", "main_cate")
+
+
+def shared_airtime(sessions: DataFrame, ties: DataFrame, bin_seconds: int = 3600) -> DataFrame:
+    """``(id_a, id_b, overlaps, seconds, longest_s, cates)``: how long befriended hosts are on air together.
+
+    ``sessions`` comes from :func:`broadcast_sessions`, ``ties`` holds pairs
+    ``(a, b)`` in any order.  Broadcasts are dealt into bins of time, and only those of one
+    bin are compared, so a pair costs its neighbouring broadcasts and not all
+    combinations.  An overlap counts in the bin in which it begins.
+    """
+    times = sessions.where("start_ts < end_ts").select(
+        "id", F.unix_seconds("start_ts").alias("start"), F.unix_seconds("end_ts").alias("end"), "cates")
+    binned = times.withColumn("bin", F.explode(F.sequence(
+        F.floor(F.col("start") / bin_seconds), F.floor((F.col("end") - 1) / bin_seconds))))
+    first, second = (binned.select(F.col("id").alias(f"id_{side}"), "bin", *[
+        F.col(name).alias(f"{name}_{side}") for name in ("start", "end", "cates")]) for side in "ab")
+    pairs = ties.where("a != b").select(F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b")).distinct()
+    begin, length = F.greatest("start_a", "start_b"), F.least("end_a", "end_b") - F.greatest("start_a", "start_b")
+    return pairs.join(first, "id_a").join(second, ["id_b", "bin"]) \
+        .where((length > 0) & (F.floor(begin / bin_seconds) == F.col("bin"))) \
+        .groupBy("id_a", "id_b").agg(
+            F.count(F.lit(1)).alias("overlaps"), F.sum(length).alias("seconds"), F.max(length).alias("longest_s"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_set(F.array_intersect("cates_a", "cates_b")))))
+            .alias("cates"))

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hotboard.operators import boards, collapse
+from hotboard.lineage import reuse
+from hotboard.operators import boards, collapse, spans
 from hotboard.operators import heat as ops
 from hotboard.sources import (
     read_heat_lines, read_landing_files, read_live_files, read_live_reports,
@@ -69,6 +70,12 @@ def top_categories(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
     return ops.top_categories(category_totals(spark, data_dir), k)
 
 
+def span_boards(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k hottest categories of the 5, 15 and 60 minutes up to every minute."""
+    totals = reuse(category_totals(spark, data_dir))
+    return spans.span_boards(totals, spans.recent_spans(totals), k)
+
+
 def category_preview(spark: SparkSession, data_dir: str, n: int = 1) -> DataFrame:
     """The first n categories by name of each batch, with totals."""
     return ops.category_preview(category_totals(spark, data_dir), n)
@@ -248,6 +255,17 @@ CATEGORY_TOTALS_SQL = _with_parsed("SELECT batch_ts, cate, hot FROM totals")
 
 TOP_CATEGORIES_SQL = _with_parsed("SELECT batch_ts, rnk, cate, hot FROM top_cats")
 
+SPAN_BOARDS_SQL = _with_parsed("""
+SELECT from_ts, to_ts, CAST(rnk AS INTEGER) AS rnk, cate, hot, minutes FROM (
+    SELECT from_ts, to_ts, cate, CAST(sum(hot) AS BIGINT) AS hot, count(*) AS minutes,
+           row_number() OVER (PARTITION BY from_ts, to_ts ORDER BY sum(hot) DESC, cate) AS rnk
+    FROM (SELECT DISTINCT batch_ts - n * INTERVAL 1 MINUTE AS from_ts, batch_ts AS to_ts
+          FROM totals, (VALUES (5), (15), (60)) AS lengths(n))
+    JOIN totals ON batch_ts > from_ts AND batch_ts <= to_ts
+    GROUP BY from_ts, to_ts, cate)
+WHERE rnk <= 10
+""")
+
 CATEGORY_PREVIEW_SQL = _with_parsed("""
 SELECT batch_ts, cate, hot FROM (
     SELECT *, row_number() OVER (PARTITION BY batch_ts ORDER BY cate) AS n FROM totals)

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hotboard.lineage import reuse
 from hotboard.operators import hosts as ops
+from hotboard.operators.graph import friend_ties
 from hotboard.plans import graph
 from hotboard.plans.graph import GRAPH_SQL
 from hotboard.plans.heat import PARSED_LINES_SQL
@@ -20,6 +22,12 @@ def host_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.host_profiles(read_heat_lines(spark, data_dir), ranks, names)
 
 
+def shared_airtime(spark: SparkSession, data_dir: str, gap: int = 600) -> DataFrame:
+    """How long befriended hosts are on air at the same time."""
+    ties = friend_ties(graph.rooms(spark, data_dir))
+    return ops.shared_airtime(reuse(broadcast_sessions(spark, data_dir, gap)), ties)
+
+
 # Reference SQL (DuckDB dialect) for the queries above.
 
 _SEEN_SQL = PARSED_LINES_SQL.strip() + """,
@@ -37,7 +45,7 @@ seen AS (
 )
 """
 
-BROADCAST_SESSIONS_SQL = "WITH " + _SEEN_SQL + """
+_SESSIONS_SQL = """
 SELECT id, make_timestamp(min(ts) * 1000000) AS start_ts, make_timestamp(max(ts) * 1000000) AS end_ts,
        count(DISTINCT ts) AS sightings, max(hot) AS peak_hot, list_sort(list(DISTINCT cate)) AS cates
 FROM (SELECT *, sum(CASE WHEN ts - before <= 600 THEN 0 ELSE 1 END)
@@ -47,6 +55,24 @@ FROM (SELECT *, sum(CASE WHEN ts - before <= 600 THEN 0 ELSE 1 END)
 GROUP BY id, session
 """
 
+BROADCAST_SESSIONS_SQL = "WITH " + _SEEN_SQL + _SESSIONS_SQL
+
+SHARED_AIRTIME_SQL = "WITH " + GRAPH_SQL.strip() + ",\n" + _SEEN_SQL + ", sessions AS (" + _SESSIONS_SQL + """),
+pairs AS (
+    SELECT DISTINCT least(rid, f.rid) AS id_a, greatest(rid, f.rid) AS id_b
+    FROM (SELECT rid, unnest("anchorFriends") AS f FROM rooms) WHERE f."isMutual" AND rid != f.rid
+),
+shared AS (
+    SELECT id_a, id_b, list_intersect(a.cates, b.cates) AS cates,
+           CAST(epoch(least(a.end_ts, b.end_ts)) - epoch(greatest(a.start_ts, b.start_ts)) AS BIGINT) AS length
+    FROM pairs JOIN sessions a ON a.id = id_a JOIN sessions b ON b.id = id_b
+    WHERE greatest(a.start_ts, b.start_ts) < least(a.end_ts, b.end_ts)
+)
+SELECT id_a, id_b, count(*) AS overlaps, CAST(sum(length) AS BIGINT) AS seconds, max(length) AS longest_s,
+       list_sort(list_distinct(flatten(list(cates)))) AS cates
+FROM shared GROUP BY id_a, id_b
+"""
+
 HOST_PROFILES_SQL = "WITH " + GRAPH_SQL.strip() + ",\n" + _SEEN_SQL + """,
 per_cate AS (SELECT id, cate, count(*) AS lines, max(hot) AS hot FROM seen GROUP BY id, cate)
 SELECT id, n.name, r.rank, CAST(coalesce(h.lines, 0) AS BIGINT) AS lines, h.peak_hot, h.main_cate

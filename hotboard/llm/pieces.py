@@ -134,11 +134,14 @@ def _segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return starts, np.append(starts[1:], len(data)), np.searchsorted(starts, offsets)
 
 
-BLOCK = 1 << 23  # bytes of text whose different words are encoded together
+BLOCK = 1 << 24  # bytes of text whose different words are encoded together
 
 
-def _ids(model: Pieces, data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """The ids of texts, each different word encoded once."""
+def _ids(model: Pieces, data: np.ndarray, offsets: np.ndarray, known: dict[str, list[int]]) -> pa.Array:
+    """The ids of texts, each different word encoded once.
+
+    ``known`` holds the ids of words that were frequent in the block before, and then of those in this one.
+    """
     full = offsets[:-1][offsets[:-1] < offsets[1:]]
     data = np.insert(data, full, 32)
     offsets = offsets + np.searchsorted(full, offsets, "left")
@@ -148,14 +151,18 @@ def _ids(model: Pieces, data: np.ndarray, offsets: np.ndarray) -> pa.Array:
         part = slice(first[row], first[end])
         hashes[part] = mix(PrefixHash(data[offsets[row]:offsets[end]]).of(
             starts[part] - offsets[row], ends[part] - offsets[row]))
-    _, index, number = np.unique(hashes, return_index=True, return_inverse=True)
+    _, index, number, times = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
     size = (ends - starts)[index]
     words = binaries(data[ragged(starts[index], size)], np.append(0, np.cumsum(size))).cast(pa.string())
-    count, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+    count, ids, frequent = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], {}
     for at in range(0, len(words), 1 << 14):
-        found = [model.encode(word.replace(" ", SPACE)) for word in words.slice(at, 1 << 14).to_pylist()]
+        part = words.slice(at, 1 << 14).to_pylist()
+        found = [known.get(word) or model.encode(word.replace(" ", SPACE)) for word in part]
+        frequent |= {word: own for word, own, n in zip(part, found, times[at:at + len(part)].tolist(), strict=True) if n > 1}
         count.append(np.fromiter(map(len, found), np.int64, len(found)))
         ids.append(np.fromiter(itertools.chain.from_iterable(found), np.int32, int(count[-1].sum())))
+    known.clear()
+    known.update(frequent)
     count, ids = np.concatenate(count), np.concatenate(ids)
     begin = np.cumsum(count) - count
     total = np.append(0, np.cumsum(count[number]))
@@ -165,11 +172,11 @@ def _ids(model: Pieces, data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def _encoded(path: str | None):
     def run(batches):
-        model = vocabulary(path)
+        model, known = vocabulary(path), {}
         for batch in batches:
             data, offsets = flat(batch.column("text"))
             for row, end in slices(offsets, BLOCK):
-                ids = _ids(model, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row])
+                ids = _ids(model, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row], known)
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, end - row), ids], ["doc_id", "ids"])
     return run
 

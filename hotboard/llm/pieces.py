@@ -158,7 +158,7 @@ def _ids(model: Pieces, data: np.ndarray, offsets: np.ndarray, known: dict[str,
     for at in range(0, len(words), 1 << 14):
         part = words.slice(at, 1 << 14).to_pylist()
         found = [known.get(word) or model.encode(word.replace(" ", SPACE)) for word in part]
-        frequent |= {word: own for word, own, n in zip(part, found, times[at:at + len(part)].tolist(), strict=True) if n > 1}
+        frequent |= {word: own for word, own, n in zip(part, found, times[at:at + len(part)], strict=True) if n > 1}
         count.append(np.fromiter(map(len, found), np.int64, len(found)))
         ids.append(np.fromiter(itertools.chain.from_iterable(found), np.int32, int(count[-1].sum())))
     known.clear()

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 START, END, BREAK = "<|im_start|>", "<|im_end|>", "<|line|>"
-TURN = re.compile(r"<\|im_start\|>((?:<\|line\|>|[^<\n]|<(?!\|))*)\n((?:[^<]|<(?!\|))*)<\|im_end\|>\n")
+# Possessive repeats: a long text leaves no ways back to remember.
+TURN = re.compile(r"<\|im_start\|>((?:<\|line\|>|[^<\n]++|<(?!\|))*+)\n((?:[^<]++|<(?!\|))*+)<\|im_end\|>\n")
 
 
 def escape(text: str) -> str:
@@ -68,8 +69,9 @@ def _rendered(batches):
 def format_turns(conversations: DataFrame) -> DataFrame:
     """Each turn as training text: ``conv_id``, ``turn``, ``formatted``, ``loss_start``, ``loss_end``.
 
-    A conversation is the concatenation of its turns in order of ``turn``, so
-    it may be longer than one row can hold.  The loss mask covers the texts of
+    A conversation is the concatenation of its turns in order of ``turn``, those
+    with the same number in order of ``formatted``, so it may be longer than one
+    row can hold.  The loss mask covers the texts of
     assistants: characters ``loss_start`` to ``loss_end`` of ``formatted``, empty
     for other roles.  A null role or text counts as empty; repeated rows are
     turns of their own; other columns are ignored.

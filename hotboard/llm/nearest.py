@@ -135,9 +135,11 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFram
     Both tables hold ``(id, codes)`` with integer components.  Every shard
     sees every query, in blocks, and returns at most k rows for it.  Vectors
     without an id take no part; with fewer than k others, all are returned.
+    A repeated query is asked once, with one of its vectors; a repeated vector is
+    a match in each of its rows.
     """
     shards = max(1, -(-vectors.count() // SHARD))
-    queries = queries.where("id is not null")
+    queries = queries.where("id is not null").dropDuplicates(["id"])
     blocks = max(1, -(-queries.count() // QUERIES))
     dealt = vectors.where("id is not null").select(
         F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"), F.lit(-1).alias("block"), "id", "codes")

@@ -94,11 +94,29 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> MarkovRatio:
 
 
 def secret_spans(text: str, model: MarkovRatio, margin: float = MARGIN) -> list[Span]:
-    """Pattern matches, and strings beside them that the models call random, by start."""
+    """Pattern matches, and further strings that the models call random, by start.
+
+    A string around a key or a hexadecimal number is a span of its own if what
+    the patterns leave of it is random too.  A value assigned to a name always
+    reaches the end of its string, so nothing is left there but the name.
+    """
     spans = pattern_spans(text)
-    more = [(m.start(), 3, m.end()) for m in CANDIDATE.finditer(text)
-            if not any(start < m.end() and m.start() < end for start, _, end in spans)
-            and model.score(m[0]) > margin]
+    more, at = [], 0
+    for found in CANDIDATE.finditer(text):
+        start, end = found.span()
+        while at < len(spans) and spans[at][2] <= start:
+            at += 1
+        rest, reached, near = "", start, at
+        while near < len(spans) and spans[near][0] < end:
+            if spans[near][1] == 0 and spans[near][2] > start:
+                rest, reached = "", end
+                break
+            rest += text[reached:spans[near][0]]
+            reached = max(reached, spans[near][2])
+            near += 1
+        rest += text[reached:end]
+        if rest and model.score(rest) > margin:
+            more.append((start, 3, end))
     return sorted(spans + more)
 
 

@@ -1,6 +1,7 @@
 """Search, toxicity, the n-gram trie and chat formatting on rows that the tests make up."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,9 @@ def test_nearest_equals_brute_force(spark):
     found = nearest.top_matches(table, table.where("id % 20 = 0")).collect()
     assert sorted(map(tuple, found)) == expected
     assert nearest.top_matches(table.limit(0), table.limit(0)).count() == 0
+    queries = table.where("id = 0")
+    repeated = nearest.top_matches(table, queries.unionAll(queries)).collect()
+    assert sorted(map(tuple, repeated)) == expected[:20]
 
 
 def test_toxicity_learns_and_knows_misspellings():
@@ -78,6 +82,16 @@ def test_every_turn_survives_the_round_trip(role, text):
         assert chat.unescape(rendered[start:end]) == body
 
 
+def test_long_turns_need_little_memory():
+    text = "a < b\n" * 500_000 + "<|im_end|>"  # made up: a control string at the end of a long text
+    tracemalloc.start()
+    rendered, start, end = chat.render("user", text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert chat.unescape(rendered[start:end]) == text
+    assert peak < 20 * len(text)
+
+
 def test_conversations_are_read_back(spark):
     turns = [(1, 1, "assistant", "b", 0), (1, 0, "user", "a", 0), (1, 2, "assistant", None, 0), (2, None, None, "x", 0)]
     table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string, formatted int")

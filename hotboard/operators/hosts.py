@@ -33,6 +33,12 @@ def broadcast_sessions(lines: DataFrame, gap: int = 600) -> DataFrame:
         .drop("session")
 
 
+def room_readings(lines: DataFrame) -> DataFrame:
+    """``(line_id, file_id, id, cate, name, hot)`` of each accepted line; ``id`` is null without a room id."""
+    return parse_heat(lines, integers=("rid",)).where("accepted") \
+        .select("line_id", "file_id", unsigned32(F.col("rid")).alias("id"), "cate", "name", "hot")
+
+
 def host_profiles(lines: DataFrame, ranks: DataFrame, names: DataFrame) -> DataFrame:
     """``(id, name, rank, lines, peak_hot, main_cate)``: influence beside heat for every host.
 

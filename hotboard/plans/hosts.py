@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hotboard.lineage import reuse
+from hotboard.operators import collapse, readings
 from hotboard.operators import hosts as ops
 from hotboard.operators.graph import friend_ties
+from hotboard.operators.heat import assign_batches, file_batches
 from hotboard.plans import graph
 from hotboard.plans.graph import GRAPH_SQL
-from hotboard.plans.heat import PARSED_LINES_SQL
+from hotboard.plans.heat import PARSED_LINES_SQL, landed
 from hotboard.sources import read_heat_lines
 
 
@@ -28,6 +30,14 @@ def shared_airtime(spark: SparkSession, data_dir: str, gap: int = 600) -> DataFr
     return ops.shared_airtime(reuse(broadcast_sessions(spark, data_dir, gap)), ties)
 
 
+def misread_heat(spark: SparkSession, data_dir: str, factor: float = 10, min_lines: int = 5) -> DataFrame:
+    """Heat readings far from what is usual for their room, and the board places that rest on them."""
+    lines, files = landed(spark, data_dir)
+    records = reuse(ops.room_readings(lines))
+    boards = collapse.top_hosts(assign_batches(records, files))
+    return readings.misread_heat(records.where("id is not null"), file_batches(files), boards, factor, min_lines)
+
+
 # Reference SQL (DuckDB dialect) for the queries above.
 
 _SEEN_SQL = PARSED_LINES_SQL.strip() + """,
@@ -40,7 +50,7 @@ fields AS (
     FROM (SELECT line_id, CASE WHEN json_valid(value) THEN value END AS doc FROM heat_lines)
 ),
 seen AS (
-    SELECT CASE WHEN rid < 0 THEN rid + 4294967296 ELSE rid END AS id, ts, cate, hot
+    SELECT CASE WHEN rid < 0 THEN rid + 4294967296 ELSE rid END AS id, ts, line_id, file_id, cate, name, hot
     FROM records JOIN fields USING (line_id) WHERE rid IS NOT NULL
 )
 """
@@ -82,3 +92,12 @@ FULL JOIN (SELECT id, sum(lines) AS lines, max(hot) AS peak_hot,
            FROM per_cate GROUP BY id) h USING (id)
 LEFT JOIN names n USING (id)
 """
+
+MISREAD_HEAT_SQL = "WITH " + _SEEN_SQL + """,
+usual AS (SELECT id, median(hot) AS usual_hot FROM seen GROUP BY id HAVING count(*) >= 5 AND median(hot) > 0),
+places AS (SELECT batch_ts, cate, name, hot, min(rnk) AS board_rnk FROM top_host_rows GROUP BY ALL)
+SELECT line_id, id, batch_ts, cate, name, hot, usual_hot, board_rnk
+FROM seen JOIN usual USING (id) LEFT JOIN file_batches USING (file_id)
+LEFT JOIN places USING (batch_ts, cate, name, hot)
+WHERE hot >= 10 * usual_hot OR hot <= usual_hot / 10
+"""

@@ -51,6 +51,7 @@ CASES = {
     "broadcast_sessions": (hosts.broadcast_sessions, hosts.BROADCAST_SESSIONS_SQL),
     "shared_airtime": (hosts.shared_airtime, hosts.SHARED_AIRTIME_SQL),
     "span_boards": (heat.span_boards, heat.SPAN_BOARDS_SQL),
+    "misread_heat": (hosts.misread_heat, hosts.MISREAD_HEAT_SQL),
     "host_profiles": (hosts.host_profiles, hosts.HOST_PROFILES_SQL),
     "live_board_latency": (heat.live_board_latency, heat.LIVE_BOARD_LATENCY_SQL),
     "influence_ranking": (published.influence_ranking, graph.INFLUENCE_RANKING_SQL),

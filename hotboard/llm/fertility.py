@@ -4,7 +4,9 @@ A public vocabulary splits ordinary prose of a language into pieces of a
 typical length.  Texts that it splits into much shorter or longer pieces,
 into bytes, or into few different pieces are tables, symbol soup, shouting or
 repetition.  The typical values come from all documents of a language; the
-bands around them are wider for short texts, whose measures scatter more.
+bands around them are wider for short texts, in which a telephone number or a
+line in another language weighs much.  Texts full of symbols get less of that,
+so that short tables are still told from prose.
 """
 
 from __future__ import annotations
@@ -24,7 +26,8 @@ from .shared import stored
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 RUN = 5
 LENGTH_BAND = 0.08  # allowed deviation of characters per piece from the language's median
-LENGTH_NOISE = 0.6  # and more of it for n pieces: this over the root of n
+LENGTH_NOISE = 3.0  # and more of it for n pieces: this over the root of n
+TABLE_NOISE = 0.6  # the same for texts with more than a symbol in ten words
 BYTE_BAND = 0.1  # allowed share of byte pieces above the median
 ENTROPY_BAND = 0.8  # least entropy, as a share of what is typical for so many pieces
 
@@ -125,7 +128,8 @@ def judged(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     typical = measures.where("n_words >= 10").groupBy(F.col("lang").alias("of")).agg(*(
         F.percentile_approx(k, 0.5).alias(f"typical_{k}")
         for k in ("chars_per_piece", "byte_share", "entropy")))
-    wide = LENGTH_BAND + LENGTH_NOISE / F.sqrt("n_pieces")
+    noise = F.when(10 * F.col("n_symbols") > F.col("n_words"), TABLE_NOISE).otherwise(LENGTH_NOISE)
+    wide = LENGTH_BAND + noise / F.sqrt("n_pieces")
     in_bands = ((F.abs(F.col("chars_per_piece") / F.col("typical_chars_per_piece") - 1) <= wide)
                 & (F.col("byte_share") <= F.col("typical_byte_share") + BYTE_BAND)
                 & (F.col("entropy") >= ENTROPY_BAND * F.least("typical_entropy", F.log2("n_pieces"))))

@@ -4,7 +4,7 @@ All operators take and return DataFrames and group by ``batch_ts``, so the same
 code ranks one live micro-batch or a month of history.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hotboard.functions import batch_end, minute_label
@@ -12,6 +12,18 @@ from hotboard.functions import heat as fn
 from hotboard.functions.time import DEFAULT_INTERVAL, instant
 
 
+def _worked_out(rows: DataFrame, **columns: Column) -> DataFrame:
+    """``rows`` with ``columns`` added, each worked out once per row.
+
+    They are plain columns before the generator hands them on: Spark adds a plain
+    column to its estimate of the table's size, but not what a generator makes.
+    It would take the table for far too small once the column is dropped, and
+    broadcast it in joins.
+    """
+    plain = rows.select("*", *[column.alias(f"_plain{name}") for name, column in columns.items()])
+    return plain.select(*rows.columns, fn.materialized(**{name: F.col(f"_plain{name}") for name in columns}))
+
+
 def parse_heat(lines: DataFrame, value_col: str = "value",
                integers: tuple[str, ...] = ()) -> DataFrame:
     """Add ``accepted, cate, name, hot`` parsed from ``value_col``.
@@ -34,14 +46,14 @@ def parse_heat(lines: DataFrame, value_col: str = "value",
     found = {key: F.when(rare, F.col("_exact")[key]).otherwise(F.col(f"_{key}")) for key in keys}
     accepted = F.coalesce((rare | single) & (found["cate"] != "") & found["hot"].isNotNull(), F.lit(False))
 
-    return lines.select("*", fn.materialized(_quick=fn.quick_line(value))) \
+    return _worked_out(lines, _quick=fn.quick_line(value)) \
         .select("*", fn.is_single(value, quick).alias("_single"),
                 *[fn.quick_kind(quick, key).alias(f"_{key}_kind") for key in keys]) \
         .select("*", *[fn.quick_text(quick, key, kind[key]).alias(f"_{key}") for key in ("cate", "name")],
                 hot.alias("_hot"), *[fn.quick_integer(quick, key, kind[key]).alias(f"_{key}") for key in integers]) \
         .select(*own, *[f"_{key}" for key in keys], "_single", (single.isNull() | (single & ~plain)).alias("_rare")) \
-        .select("*", fn.materialized(_parsed=F.when(rare, fn.rewritten_line(value, keys)))) \
-        .select("*", fn.materialized(_exact=F.when(rare, fn.rewritten_fields(F.col("_parsed"), integers)))) \
+        .transform(_worked_out, _parsed=F.when(rare, fn.rewritten_line(value, keys))) \
+        .transform(_worked_out, _exact=F.when(rare, fn.rewritten_fields(F.col("_parsed"), integers))) \
         .select(*own, *[text.alias(f"_{key}") for key, text in found.items()], accepted.alias("_accepted")) \
         .select(*own, fn.materialized(accepted=F.col("_accepted"), **{
             key: F.col(f"_{key}") if key in integers else F.when(F.col("_accepted"), F.col(f"_{key}"))

@@ -68,3 +68,15 @@ def test_pagerank_iterations_do_not_move_the_edges(spark):
             spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     shuffles = [line for line in text.splitlines() if "ENSURE_REQUIREMENTS" in line]
     assert shuffles and all("hashpartitioning(dst" in line for line in shuffles)
+
+
+def estimated_bytes(df):
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def test_parsed_lines_are_not_taken_for_a_small_table(spark):
+    from hotboard.operators.hosts import room_readings
+    from hotboard.sources import read_heat_lines
+
+    lines = read_heat_lines(spark, data_dir("sf0.001"))
+    assert estimated_bytes(room_readings(lines)) > estimated_bytes(lines) / 2

@@ -80,3 +80,11 @@ def test_parsed_lines_are_not_taken_for_a_small_table(spark):
 
     lines = read_heat_lines(spark, data_dir("sf0.001"))
     assert estimated_bytes(room_readings(lines)) > estimated_bytes(lines) / 2
+
+
+def test_broadcast_sessions_are_not_taken_for_a_small_table(spark):
+    from hotboard.plans import hosts
+    from hotboard.sources import read_heat_lines
+
+    lines = read_heat_lines(spark, data_dir("sf0.001"))
+    assert estimated_bytes(hosts.broadcast_sessions(spark, data_dir("sf0.001"))) > estimated_bytes(lines) / 2

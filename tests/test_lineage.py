@@ -28,3 +28,10 @@ def test_run_folders_are_fresh_and_under_the_checkpoint_folder(spark):
     a, b = new_run_dir(spark, "x"), new_run_dir(spark, "x")
     assert a != b
     assert a.startswith(checkpoint_dir(spark).rstrip("/"))
+
+
+def test_small_reused_tables_are_read_as_one_partition(spark):
+    with released():
+        ids = spark.range(40).groupBy("id").count()
+        assert reuse(ids, gather_below=41).rdd.getNumPartitions() == 1
+        assert reuse(ids, gather_below=40).rdd.getNumPartitions() > 1

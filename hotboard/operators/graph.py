@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from hotboard.functions import unsigned32
 from hotboard.operators.components import components
 
+PATHS = 1_000_000  # paths over two edges that one task joins and counts
+
 
 def normalize_rooms(docs: DataFrame) -> DataFrame:
     """``(doc_seq, rid, anchorFriends)`` with unsigned ids and a clean list.
@@ -79,19 +81,45 @@ def rank_labels(ranks: DataFrame, names: DataFrame) -> DataFrame:
     return ranks.join(names, "id", "left").select("id", "rank", "name")
 
 
+def path_counts(lists: DataFrame) -> DataFrame:
+    """``(via, paths)``: how many paths over two edges ``(src, dst)`` lead through each room."""
+    fans = lists.groupBy(F.col("dst").alias("via")).agg(F.count(F.lit(1)).alias("fans"))
+    friends = lists.groupBy(F.col("src").alias("via")).agg(F.count(F.lit(1)).alias("friends"))
+    return fans.join(friends, "via").select("via", (F.col("fans") * F.col("friends")).alias("paths"))
+
+
+def friend_paths(lists: DataFrame, counts: DataFrame, tasks: int, most: int = PATHS) -> DataFrame:
+    """``(id, suggested_id)`` for every path over two edges, also for those that lead back.
+
+    A famous room joins all its followers with all its friends.  The followers of
+    a room with more than ``most`` paths are split into parts, so no task gets them all.
+    """
+    # Few rooms are that famous: there are at most as many as ``most`` fits into all paths.
+    famous = F.broadcast(counts.where(F.col("paths") > most)
+                         .select("via", F.ceil(F.col("paths") / most).alias("parts")))
+    parts = F.coalesce("parts", F.lit(1))
+    near = lists.select(F.col("src").alias("id"), F.col("dst").alias("via")).join(famous, "via", "left") \
+        .select("id", "via", F.pmod(F.xxhash64("id"), parts).alias("part"))
+    far = lists.select(F.col("src").alias("via"), F.col("dst").alias("suggested_id")).join(famous, "via", "left") \
+        .select("via", "suggested_id", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)).alias("part"))
+    return near.repartition(tasks, "via", "part").join(far.repartition(tasks, "via", "part"), ["via", "part"]) \
+        .select("id", "suggested_id")
+
+
 def friend_suggestions(edges: DataFrame, names: DataFrame, k: int = 10) -> DataFrame:
     """``(id, rnk, suggested_id, common, name)``: whom most of a host's friends list,
     though the host itself doesn't yet.
 
-    ``common`` counts those friends.  Paths over two edges are counted per pair
-    on the map side, so what is shuffled is pairs, also around famous rooms;
-    the join may split a famous room's many followers over tasks.
+    ``common`` counts those friends.  There are far more paths over two edges than
+    edges, so the number of tasks follows that of the paths.
     """
     lists = edges.where("src != dst").select("src", "dst").distinct()
-    near = lists.select(F.col("src").alias("id"), F.col("dst").alias("via"))
-    far = lists.select(F.col("src").alias("via"), F.col("dst").alias("suggested_id"))
     known = lists.select(F.col("src").alias("id"), F.col("dst").alias("suggested_id"))
-    common = near.join(far, "via").where("id != suggested_id") \
+    counts = path_counts(lists)
+    tasks = max(int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                (counts.agg(F.sum("paths")).first()[0] or 0) // PATHS + 1)
+    common = friend_paths(lists, counts, tasks).where("id != suggested_id") \
+        .repartition(tasks, "id", "suggested_id") \
         .groupBy("id", "suggested_id").agg(F.count(F.lit(1)).alias("common")) \
         .join(known, ["id", "suggested_id"], "left_anti")
     best = Window.partitionBy("id").orderBy(F.desc("common"), "suggested_id")

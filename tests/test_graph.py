@@ -138,3 +138,13 @@ def test_pagerank_matches_brute_force(spark, lists, iterations):
     assert got.keys() == expect.keys()
     for v in expect:
         assert got[v] == pytest.approx(expect[v], rel=1e-9, abs=1e-12)
+
+
+def test_the_paths_through_a_famous_room_are_dealt_over_tasks(spark):
+    # 400 hosts list room 0, which lists 50 others: 20,000 paths through one room
+    edges = [(host, 0) for host in range(1000, 1400)] + [(0, friend) for friend in range(1, 51)]
+    lists = spark.createDataFrame(edges, "src long, dst long")
+    paths = graph.friend_paths(lists, graph.path_counts(lists), 40, most=500)
+    assert sorted(map(tuple, paths.collect())) == [(a, b) for a in range(1000, 1400) for b in range(1, 51)]
+    per_task = paths.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert per_task <= 5000

@@ -80,6 +80,11 @@ def quantised(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.searchsorted(middle, values).astype(np.uint8), book
 
 
+def exact(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values as they are, coded by their places."""
+    return np.arange(len(values), dtype=np.uint32), values
+
+
 @dataclass
 class Level:
     """The n-grams of one length."""
@@ -92,7 +97,7 @@ class Level:
 
 
 class NgramTrie:
-    """Log10 probabilities of words after up to two words, by back-off.
+    """Probabilities of words after up to two words, interpolated with those after fewer.
 
     ``unigrams`` holds the log10 probability of each word, words being numbers.
     """
@@ -101,33 +106,29 @@ class NgramTrie:
         self.unigrams, self.backoff, self.levels = unigrams, backoff, levels
 
     @classmethod
-    def build(cls, unigrams: np.ndarray, counts: np.ndarray,
-              ngrams: list[tuple[np.ndarray, np.ndarray]], discount: float = 0.5) -> NgramTrie:
+    def build(cls, unigrams: np.ndarray, counts: np.ndarray, ngrams: list[tuple[np.ndarray, np.ndarray]],
+              discount: float = 0.5, coded=quantised) -> NgramTrie:
         """From word counts and, for each length from 2 on, the n-grams (one row each,
         sorted) with their counts.  Every context must be among the shorter n-grams.
 
-        An n-gram's probability is its count less ``discount`` over its context's
-        count; what this frees goes to the other words, in proportion to their
-        probabilities after the shorter context.
+        An n-gram's own share is its count less ``discount`` over its context's count;
+        what this frees goes to all words, in proportion to their probabilities after
+        the shorter context.  ``coded`` stores the values: :func:`quantised` or :func:`exact`.
         """
-        trie = cls(unigrams, np.zeros(len(unigrams)), [])
+        trie = cls(unigrams, np.ones(len(unigrams)), [])
         contexts = counts
         for words, times in ngrams:
             size = len(unigrams)
             context = trie.node(words[:, :-1])
             share = (times - discount) / contexts[context]
-            shorter = 10 ** trie.scores(words[:, 1:])
-            taken = np.bincount(context, share, len(contexts))
-            lower = np.bincount(context, shorter, len(contexts))
-            backoff = np.log10(np.clip(1 - taken, 1e-9, 1) / np.clip(1 - lower, 1e-9, 1))
-            backoff[np.bincount(context, minlength=len(contexts)) == 0] = 0
+            backoff = np.clip(1 - np.bincount(context, share, len(contexts)), 1e-9, 1)
             if trie.levels:
-                trie.levels[-1].backoff, trie.levels[-1].backoffs = quantised(backoff)
+                trie.levels[-1].backoff, trie.levels[-1].backoffs = coded(backoff)
             else:
                 trie.backoff = backoff
             nodes = EliasFano.of(context * size + words[:, -1], len(contexts) * size)
             none = np.zeros(len(times), np.uint8)
-            trie.levels.append(Level(nodes, *quantised(np.log10(share)), none, np.zeros(256)))
+            trie.levels.append(Level(nodes, *coded(share), none, np.ones(256)))
             contexts = times
         return trie
 
@@ -141,33 +142,29 @@ class NgramTrie:
 
     def scores(self, words: np.ndarray) -> np.ndarray:
         """Log10 probability of the last word of each row after the others; all are known."""
-        return self.gains(words) + self.unigrams[words[:, -1]]
+        seen, left = self.shares(words)
+        return np.log10(seen + left * 10 ** self.unigrams[words[:, -1]])
 
-    def gains(self, words: np.ndarray) -> np.ndarray:
-        """What the context adds to the log10 probability of each row's last word alone.
+    def shares(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``seen`` and ``left`` of each row: its last word has the probability
+        ``seen + left * p`` after the others, ``p`` being its probability alone.
 
         Negative numbers are words that the trie doesn't hold.
         """
-        gain = np.zeros(len(words))
-        rest = np.arange(len(words))
+        seen, left = np.zeros(len(words)), np.ones(len(words))
         for start in range(words.shape[1] - 1):
-            used = words[rest, start:]
-            context = self.node(used[:, :-1])
-            depth = used.shape[1] - 2
+            depth = words.shape[1] - start - 2
             if depth >= len(self.levels):
                 continue
-            level, last = self.levels[depth], used[:, -1]
-            known = np.flatnonzero((context >= 0) & (last >= 0))
-            at = np.full(len(rest), -1)
-            at[known] = level.nodes.find(context[known] * len(self.unigrams) + last[known])
+            context, last, level = self.node(words[:, start:-1]), words[:, -1], self.levels[depth]
+            known = np.flatnonzero(context >= 0)
+            context, last = context[known], last[known]
+            at = level.nodes.find(np.where(last >= 0, context * len(self.unigrams) + last, -1))
             hit = at >= 0
-            gain[rest[hit]] += level.probabilities[level.probability[at[hit]]] - self.unigrams[last[hit]]
-            miss = ~hit & (context >= 0)
+            seen[known[hit]] += left[known[hit]] * level.probabilities[level.probability[at[hit]]]
             above = self.levels[depth - 1] if depth else None
-            gain[rest[miss]] += (above.backoffs[above.backoff[context[miss]]] if above
-                                 else self.backoff[context[miss]])
-            rest = rest[~hit]
-        return gain
+            left[known] *= above.backoffs[above.backoff[context]] if above else self.backoff[context]
+        return seen, left
 
 
 def _arrays(trie: NgramTrie) -> dict[str, np.ndarray]:

@@ -201,3 +201,18 @@ def test_new_boards_win_over_those_of_a_machine_whose_clock_is_ahead(spark, scra
         changed = records.withColumn("hot", records.hot * factor)
         jobs.publish_boards(changed, changed, scratch_dir)
     assert {row.hot for row in jobs.read_boards(spark, scratch_dir).collect()} == {5}
+
+
+def test_the_stream_parses_by_one_plan_for_all_micro_batches(spark, scratch_dir, monkeypatch):
+    from hotboard.operators import heat
+
+    planned, parse = [], heat.parse_heat
+
+    def spy(lines, *args, **options):
+        planned.append(lines)
+        return parse(lines, *args, **options)
+    monkeypatch.setattr(heat, "parse_heat", spy)
+    glob = land(f"{scratch_dir}/in", FILES)
+    run(heat_jobs.start_records, spark, glob, f"{scratch_dir}/rec", f"{scratch_dir}/c")
+    assert len(planned) == 1
+    assert heat_jobs.read_records(spark, f"{scratch_dir}/rec").count() == 11

@@ -216,3 +216,19 @@ def test_the_stream_parses_by_one_plan_for_all_micro_batches(spark, scratch_dir,
     run(heat_jobs.start_records, spark, glob, f"{scratch_dir}/rec", f"{scratch_dir}/c")
     assert len(planned) == 1
     assert heat_jobs.read_records(spark, f"{scratch_dir}/rec").count() == 11
+
+
+def test_a_new_version_is_found_without_the_documents(spark, scratch_dir, monkeypatch):
+    from hotboard.sinks import boards
+
+    records = spark.createDataFrame([(dt.datetime(2026, 5, 16, 19, 4), "games", "A", 1)],
+                                    "batch_ts timestamp, cate string, name string, hot long")
+    jobs.publish_boards(records, records, scratch_dir)
+    looked, read = [], boards._read
+
+    def spy(session, path, schema):
+        looked.append(path)
+        return read(session, path, schema)
+    monkeypatch.setattr(boards, "_read", spy)
+    assert boards.next_version(spark, scratch_dir) > boards.current_versions(spark, f"{scratch_dir}/minutes").first().epoch
+    assert set(looked) == {f"{scratch_dir}/minutes"}

@@ -45,6 +45,7 @@ class Pieces:
         self.byte_ids = {int(model.id_to_piece(i)[3:5], 16): i for i in range(size) if model.is_byte(i)}
         self.longest = max(map(len, self.ids))
         self._fits: dict[tuple[str, str], bool] = {}
+        self.frequent: dict[str, list[int]] = {}  # ids of an earlier block's frequent words, kept from task to task
         written = {i: piece.replace(SPACE, " ").encode() for piece, i in self.ids.items()}
         written |= {i: bytes([byte]) for byte, i in self.byte_ids.items()}
         parts = [written.get(i, b"") for i in range(size)]
@@ -134,13 +135,14 @@ def _segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return starts, np.append(starts[1:], len(data)), np.searchsorted(starts, offsets)
 
 
-BLOCK = 1 << 24  # bytes of text whose different words are encoded together
+BLOCK = 1 << 23  # bytes of text whose different words are encoded together
 
 
-def _ids(model: Pieces, data: np.ndarray, offsets: np.ndarray, known: dict[str, list[int]]) -> pa.Array:
+def _ids(model: Pieces, data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The ids of texts, each different word encoded once.
 
-    ``known`` holds the ids of words that were frequent in the block before, and then of those in this one.
+    The model knows the ids of words that were frequent in an earlier block, and then of those in this one
+    unless they are far fewer, as in the last rows of a task.
     """
     full = offsets[:-1][offsets[:-1] < offsets[1:]]
     data = np.insert(data, full, 32)
@@ -157,12 +159,12 @@ def _ids(model: Pieces, data: np.ndarray, offsets: np.ndarray, known: dict[str,
     count, ids, frequent = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], {}
     for at in range(0, len(words), 1 << 14):
         part = words.slice(at, 1 << 14).to_pylist()
-        found = [known.get(word) or model.encode(word.replace(" ", SPACE)) for word in part]
+        found = [model.frequent.get(word) or model.encode(word.replace(" ", SPACE)) for word in part]
         frequent |= {word: own for word, own, n in zip(part, found, times[at:at + len(part)], strict=True) if n > 1}
         count.append(np.fromiter(map(len, found), np.int64, len(found)))
         ids.append(np.fromiter(itertools.chain.from_iterable(found), np.int32, int(count[-1].sum())))
-    known.clear()
-    known.update(frequent)
+    if 2 * len(frequent) >= len(model.frequent):
+        model.frequent = frequent
     count, ids = np.concatenate(count), np.concatenate(ids)
     begin = np.cumsum(count) - count
     total = np.append(0, np.cumsum(count[number]))
@@ -172,11 +174,11 @@ def _ids(model: Pieces, data: np.ndarray, offsets: np.ndarray, known: dict[str,
 
 def _encoded(path: str | None):
     def run(batches):
-        model, known = vocabulary(path), {}
+        model = vocabulary(path)
         for batch in batches:
             data, offsets = flat(batch.column("text"))
             for row, end in slices(offsets, BLOCK):
-                ids = _ids(model, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row], known)
+                ids = _ids(model, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row])
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, end - row), ids], ["doc_id", "ids"])
     return run
 
